@@ -100,7 +100,7 @@ def alert_type(z: str | Column, cfg: SurveillanceConfig) -> Column:
 
 def to_decimal(c: str | Column, precision: int, scale: int) -> Column:
     """Round half away from zero to a decimal; NULL when it does not fit."""
-    return F.try_cast(col(c), f"decimal({precision},{scale})")
+    return col(c).try_cast(f"decimal({precision},{scale})")
 
 
 def fits_decimal(c: str | Column, precision: int, scale: int) -> Column:
@@ -123,7 +123,7 @@ def render_double(c: str | Column, places: int = 6) -> Column:
     """Round to ``places`` and print in plain notation with trailing zeros cut
     (at least one digit after the point); NULL prints 'None'."""
     x = F.round(col(c), places)
-    fixed = F.try_cast(x, f"decimal(38,{places})").cast("string")
+    fixed = x.try_cast(f"decimal(38,{places})").cast("string")
     trimmed = F.regexp_replace(fixed, r"(\.\d*?[1-9])0+$|\.0+$", "$1")
     with_point = F.when(F.instr(trimmed, ".") == 0, F.concat(trimmed, F.lit(".0"))).otherwise(trimmed)
     return (F.when(x.isNull(), F.lit("None"))
