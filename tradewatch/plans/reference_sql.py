@@ -1,8 +1,9 @@
 """Reference SQL for queries whose result SQL can state exactly.
 
-Each ``<name>.sql`` file beside this module computes the same rows as the
-job of that name, in DuckDB syntax over the tables registered as views.
-Tests run both and compare.
+Each ``sql/<name>.sql`` computes the same rows as the job of that name, in
+DuckDB syntax over the tables registered as views; tests run both and
+compare.  Files starting with ``_`` are shared common-table-expression
+fragments, inserted where a query writes ``{{fragment}}``.
 """
 
 from __future__ import annotations
@@ -12,5 +13,16 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+def _fragments() -> dict[str, str]:
+    return {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
+
+
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    fragments = _fragments()
+    out = {}
+    for p in sorted(SQL_DIR.glob("[!_]*.sql")):
+        text = p.read_text()
+        for name, body in fragments.items():
+            text = text.replace("{{" + name + "}}", body)
+        out[p.stem] = text
+    return out
