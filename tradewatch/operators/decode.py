@@ -27,15 +27,24 @@ DECODED_COLUMNS = [
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
 
-def decode_trade_messages(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+ORDER_ID_FIELDS = "buyer_order_id bigint, seller_order_id bigint"
+
+
+def decode_trade_messages(topic: DataFrame, keep: tuple[str, ...] = (),
+                          with_order_ids: bool = False) -> DataFrame:
     """One typed row per topic record, with ``trade_time`` as a timestamp.
 
-    ``keep`` names extra topic columns to carry along (e.g. ``msg_value``).
+    ``keep`` names extra topic columns to carry along (e.g. ``msg_value``);
+    ``with_order_ids`` also decodes the buyer and seller order ids, which the
+    scoring job does not read.
     """
+    schema = TRADE_MESSAGE_SCHEMA + (", " + ORDER_ID_FIELDS if with_order_ids else "")
     parsed = topic.select(
         "msg_offset", "msg_time", *keep,
-        F.from_json("msg_value", TRADE_MESSAGE_SCHEMA, _JSON_OPTIONS).alias("m"))
+        F.from_json("msg_value", schema, _JSON_OPTIONS).alias("m"))
     fields = [F.col(f"m.{c}").alias(c) if c != "trade_time" else
               millis_to_ts("m.trade_time_ms").alias("trade_time")
               for c in DECODED_COLUMNS[2:]]
-    return parsed.select("msg_offset", "msg_time", *keep, *fields)
+    orders = [F.col("m.buyer_order_id").alias("buyer_order_id"),
+              F.col("m.seller_order_id").alias("seller_order_id")] if with_order_ids else []
+    return parsed.select("msg_offset", "msg_time", *keep, *fields, *orders)

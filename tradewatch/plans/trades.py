@@ -111,3 +111,29 @@ def anomaly_rate_by_symbol_hour(spark: SparkSession, data_dir: str,
 
 def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ta.ingest_latency_percentiles(decoded_topic(spark, data_dir))
+
+
+def wash_trade_candidates(spark: SparkSession, data_dir: str, max_gap_ms: int = 5_000,
+                          cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
+    """Trades that look like wash trades: self-matched orders, an order on both
+    sides, or a quick same-size, same-price round trip."""
+    from tradewatch.operators.surveillance import wash_trade_candidates as find
+    decoded = dec.decode_trade_messages(read_table(spark, data_dir, "trade_topic"), with_order_ids=True)
+    deduped = ta.dedup_trades(decoded, extra=("buyer_order_id", "seller_order_id"))
+    return find(deduped, max_gap_ms, cfg)
+
+
+def learned_anomaly_score(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
+    """Stored signals and alerts with ``anomaly_score`` from a model of normal
+    trading: the share of a symbol's normal trades with a smaller |z|."""
+    from tradewatch.operators import surveillance as sv
+    from tradewatch.plans.signals import stored_signals
+    scored = scored_topic(spark, data_dir, cfg)
+    model = sv.normal_zscore_model(scored)
+    signals = stored_signals(spark, data_dir, cfg).select(
+        F.lit("risk_signals").alias("target"), F.col("id"), "symbol",
+        F.col("price_zscore").cast("double").alias("zscore"))
+    alerts = read_table(spark, data_dir, "aml_alerts").select(
+        F.lit("aml_alerts").alias("target"), F.col("id"), "symbol",
+        F.col("zscore_at_alert").cast("double").alias("zscore"))
+    return sv.score_against_model(signals.unionByName(alerts), "zscore", model, cfg)
