@@ -101,3 +101,24 @@ def test_latest_state_ttl_expires(spark, sf001):
     assert state.latest_state_ttl(spark, sf001, as_of=later).count() == 0
     board = state.risk_dashboard(spark, sf001, as_of=later).collect()
     assert all(r.vwap is None and r.zscore is None for r in board) and len(board) == 4
+
+
+def test_watermarked_scoring_matches_whole_windows(spark, sf001, tmp_path):
+    from tradewatch.operators import scoring as sc
+    from tradewatch.operators.trade_analytics import dedup_trades
+    got = streams.watermarked_stream_scoring(spark, sf001, out_dir=str(tmp_path / "w"))
+    assert got.count() > 0
+    assert got.count() == got.select("symbol", "trade_id").distinct().count()
+    # Windows the stream closed, with no trade dropped as late, score like the backfill
+    # of deduplicated trades.
+    deduped = dedup_trades(trades.decoded_topic(spark, sf001)).withColumn("msg_time", F.lit(None).cast("timestamp"))
+    deduped = deduped.withColumn("trade_time", F.timestamp_millis("trade_time_ms")).withColumn("event_type", F.lit("trade"))
+    batch = sc.score_trades(deduped, stamp="t").select("msg_offset", "window_start", "price_zscore", "symbol")
+    g = got.select("msg_offset", F.col("price_zscore").alias("z"), "window_start", "symbol")
+    full = (batch.groupBy("symbol", "window_start").count()
+            .join(g.groupBy("symbol", "window_start").count().withColumnRenamed("count", "c2"),
+                  ["symbol", "window_start"]).filter("count = c2"))
+    both = batch.join(g, ["msg_offset", "window_start", "symbol"]).join(full, ["symbol", "window_start"])
+    assert both.count() > 0
+    differ = ~(F.col("price_zscore") == F.col("z")) & (F.abs(F.col("price_zscore") - F.col("z")) > 1e-9)
+    assert both.filter(differ).count() == 0
