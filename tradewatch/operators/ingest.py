@@ -11,7 +11,8 @@ Every landed frame ends in exactly one of three places:
 * accepted, as a normalized 12-field trade.
 
 Frames are parsed once into a variant, so the case-sensitive keys ``t``/``T``
-and ``e``/``E`` are read by path without a struct schema's case folding.
+and ``e``/``E`` are read by path without a struct schema's case folding, and
+each payload is parsed exactly once per row.
 """
 
 from __future__ import annotations
@@ -49,60 +50,75 @@ def _number_text(v: Column, key: str) -> Column:
     return _get(v, key, "string")
 
 
-def classify_frames(frames: DataFrame) -> DataFrame:
-    """Frames with ``outcome`` ('dropped', a reject reason or 'accepted') and the
-    parsed trade payload ``t`` (a variant; NULL when dropped or unparsable)."""
-    payload = F.col("payload")
-    dropped = ((F.col("frame_kind") == "binary") | payload.isNull()
-               | (F.char_length(F.regexp_replace(payload, r"(?U)\s", "")) <= 1))
-    parsed = F.try_parse_json(payload)
-    data = F.try_variant_get(parsed, "$.data", "variant")
-    trade = F.when(data.isNotNull(), data).otherwise(parsed)
-    out = frames.withColumn("_dropped", F.coalesce(dropped, F.lit(False))) \
-        .withColumn("t", F.when(~F.col("_dropped"), trade))
-    t = F.col("t")
-    is_object = F.schema_of_variant(t).startswith("OBJECT")
-    missing = F.greatest(*[~_present(t, k) for k in REQUIRED_KEYS])
-    p_txt, q_txt = _number_text(t, "p"), _number_text(t, "q")
-    p_val, q_val = p_txt.try_cast("double"), q_txt.try_cast("double")
-
-    def finite_number(txt: Column, val: Column) -> Column:
-        return (F.coalesce(txt.rlike(DECIMAL_TEXT), F.lit(False)) & val.isNotNull()
-                & ~F.isnan(val) & (F.abs(val) != F.lit(float("inf"))))
-    outcome = (F.when(F.col("_dropped"), F.lit("dropped"))
-               .when(F.try_parse_json(payload).isNull(), F.lit("invalid_json"))
-               .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_object"))
-               .when(missing, F.lit("missing_key"))
-               .when(~finite_number(p_txt, p_val) | ~finite_number(q_txt, q_val), F.lit("bad_number"))
-               .otherwise(F.lit("accepted")))
-    return out.withColumn("outcome", outcome).drop("_dropped")
-
-
-def normalize_trades(accepted: DataFrame, ingested_at: Column | None = None) -> DataFrame:
-    """The 12-field normalized trade of each accepted frame.
+def _bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``fn``.
+
+    Catalyst may copy a projected expression into every place that uses it
+    (for example when a filter is pushed below the projection); binding the
+    parsed frame through a one-element ``transform`` keeps it a single
+    evaluation, so each payload is parsed once however many fields read it.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
+def _finite_number(txt: Column) -> Column:
+    val = txt.try_cast("double")
+    return (F.coalesce(txt.rlike(DECIMAL_TEXT), F.lit(False)) & val.isNotNull()
+            & ~F.isnan(val) & (F.abs(val) != F.lit(float("inf"))))
+
+
+def _frame_result(parsed: Column, ingested_at: Column) -> Column:
+    """Outcome and normalized trade fields of one parsed (non-dropped) frame."""
+    def on_trade(t: Column) -> Column:
+        missing = F.greatest(*[~_present(t, k) for k in REQUIRED_KEYS])
+        p_txt, q_txt = _number_text(t, "p"), _number_text(t, "q")
+        outcome = (F.when(parsed.isNull(), F.lit("invalid_json"))
+                   .when(~F.coalesce(F.schema_of_variant(t).startswith("OBJECT"), F.lit(False)),
+                         F.lit("not_object"))
+                   .when(missing, F.lit("missing_key"))
+                   .when(~_finite_number(p_txt) | ~_finite_number(q_txt), F.lit("bad_number"))
+                   .otherwise(F.lit("accepted")))
+        price, qty = p_txt.try_cast("double"), q_txt.try_cast("double")
+        ms = _get(t, "T", "bigint")
+        return F.struct(
+            outcome.alias("outcome"),
+            F.lit("trade").alias("event_type"),
+            _get(t, "s", "string").alias("symbol"),
+            _get(t, "t", "bigint").alias("trade_id"),
+            price.alias("price"),
+            qty.alias("quantity"),
+            (price * qty).alias("notional_value"),
+            _get(t, "b", "bigint").alias("buyer_order_id"),
+            _get(t, "a", "bigint").alias("seller_order_id"),
+            ms.alias("trade_time_ms"),
+            iso_from_millis(ms).alias("trade_time_iso"),
+            _get(t, "m", "boolean").alias("is_buyer_maker"),
+            ingested_at.alias("ingested_at"))
+
+    def on_parsed(v: Column) -> Column:
+        data = F.try_variant_get(v, "$.data", "variant")
+        return _bind(F.when(data.isNotNull(), data).otherwise(v), on_trade)
+    return _bind(parsed, on_parsed)
+
+
+def classify_frames(frames: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Frames with ``outcome`` ('dropped', a reject reason or 'accepted') and,
+    in the struct ``r``, the normalized trade fields (meaningful when accepted).
 
     ``ingested_at`` defaults to the processing time of the job, as ISO text.
     """
-    t = F.col("t")
-    price = _number_text(t, "p").try_cast("double")
-    qty = _number_text(t, "q").try_cast("double")
-    ms = _get(t, "T", "bigint")
+    payload = F.col("payload")
+    dropped = F.coalesce((F.col("frame_kind") == "binary") | payload.isNull()
+                         | (F.char_length(F.regexp_replace(payload, r"(?U)\s", "")) <= 1), F.lit(False))
     stamp = ingested_at if ingested_at is not None else iso_now_text(F.current_timestamp())
-    return accepted.select(
-        "*",
-        F.lit("trade").alias("event_type"),
-        _get(t, "s", "string").alias("symbol"),
-        _get(t, "t", "bigint").alias("trade_id"),
-        price.alias("price"),
-        qty.alias("quantity"),
-        (price * qty).alias("notional_value"),
-        _get(t, "b", "bigint").alias("buyer_order_id"),
-        _get(t, "a", "bigint").alias("seller_order_id"),
-        ms.alias("trade_time_ms"),
-        iso_from_millis(ms).alias("trade_time_iso"),
-        _get(t, "m", "boolean").alias("is_buyer_maker"),
-        stamp.alias("ingested_at"),
-    ).drop("t")
+    result = F.when(~dropped, _frame_result(F.try_parse_json(payload), stamp))
+    return (frames.withColumn("r", result)
+            .withColumn("outcome", F.coalesce(F.col("r.outcome"), F.lit("dropped"))))
+
+
+def normalize_trades(accepted: DataFrame) -> DataFrame:
+    """The 12-field normalized trade of each accepted, classified frame."""
+    return accepted.select("*", *[F.col(f"r.{c}").alias(c) for c in TRADE_COLUMNS]).drop("r")
 
 
 def watched_only(trades: DataFrame, watched_symbols: DataFrame,

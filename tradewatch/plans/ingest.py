@@ -54,7 +54,7 @@ def frame_rejection_summary(spark: SparkSession, data_dir: str,
                             cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """Hourly frame outcomes; accepted frames split into watched and unwatched."""
     classified = ig.classify_frames(read_table(spark, data_dir, "trade_frames"))
-    symbol = F.upper(ig._get(F.col("t"), "s", "string"))
+    symbol = F.upper(F.col("r.symbol"))
     keyed = classified.select("received_at", "outcome",
                               F.when(F.col("outcome") == "accepted", symbol).alias("_w"))
     watched = _watched(spark, data_dir).select(F.upper("symbol").alias("_w"), F.lit(True).alias("_hit")).distinct()
