@@ -71,26 +71,41 @@ ARCHIVE_SCHEMA = (
 
 def archive_handler(base_archive: DataFrame, out: str, first_id: int, min_offset: int,
                     cfg: SurveillanceConfig = DEFAULT):
-    """Per batch: add trades not yet archived (in the base table or an earlier
-    batch), valued from their first copy in the batch; rejects to quarantine."""
+    """Per batch: add first-seen trades the base archive does not hold; rejects
+    go to quarantine.  Repeats across batches never reach the handler: the
+    stream drops them with keyed state (see ``archive_stream``)."""
     base_keys = base_archive.select("symbol", "trade_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deduped = ta.dedup_trades(dec.decode_trade_messages(batch))
+        deduped = ta.dedup_trades(batch)
         id_col = F.lit(first_id) + F.col("msg_offset") - F.lit(min_offset)
         good, bad = st.split_valid(st.conform_archive(deduped, id_col, cfg))
-        earlier = sinks.read_batches_before(spark, f"{out}/added", batch_id, ARCHIVE_SCHEMA)
-        known = base_keys.unionByName(earlier.select("symbol", "trade_id"))
-        new = good.join(known, ["symbol", "trade_id"], "left_anti").select(*st.ARCHIVE_COLUMNS)
+        # The batch is small: find which of its keys the archive holds by
+        # filtering the archive's key columns with the batch keys.
+        keys = good.select("symbol", "trade_id")
+        held = base_keys.join(F.broadcast(keys), ["symbol", "trade_id"], "left_semi")
+        new = good.join(held, ["symbol", "trade_id"], "left_anti").select(*st.ARCHIVE_COLUMNS)
         sinks.write_batch_partition(new, f"{out}/added", batch_id)
         sinks.write_batch_partition(bad, f"{out}/quarantine", batch_id)
     return handle
 
 
+def archive_stream(topic_stream: DataFrame) -> DataFrame:
+    """Decoded topic trades, each (symbol, trade_id) delivered once.
+
+    ``dropDuplicates`` keeps every key seen in the stream's state store
+    (partitioned by key across executors and checkpointed), so a repeat that
+    arrives any number of batches later is dropped exactly.
+    """
+    decoded = dec.decode_trade_messages(topic_stream)
+    return (decoded.filter(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
+            .dropDuplicates(["symbol", "trade_id"]))
+
+
 def run_archive_stream(stream: DataFrame, base_archive: DataFrame, out: str, first_id: int,
                        min_offset: int, cfg: SurveillanceConfig = DEFAULT, processing_time: str | None = None):
-    writer = (stream.writeStream.foreachBatch(archive_handler(base_archive, out, first_id, min_offset, cfg))
+    writer = (archive_stream(stream).writeStream
+              .foreachBatch(archive_handler(base_archive, out, first_id, min_offset, cfg))
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
