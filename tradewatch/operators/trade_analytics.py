@@ -32,11 +32,13 @@ def dedup_trades(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def duplicate_trade_messages(decoded_with_value: DataFrame) -> DataFrame:
     """Trades held by two or more records, with how many distinct texts they carry.
 
-    Two partial aggregations (by value, then by trade) count distinct texts
-    without expanding the input.
+    Two partial aggregations (by text, then by trade) count distinct texts
+    without expanding the input.  Texts are grouped by their SHA-256 digest,
+    so the shuffle moves 32 bytes per record instead of the message text.
     """
     keyed = decoded_with_value.filter(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    per_value = keyed.groupBy("symbol", "trade_id", "msg_value").agg(
+    digest = F.unhex(F.sha2(F.col("msg_value"), 256)).alias("digest")
+    per_value = keyed.groupBy("symbol", "trade_id", digest).agg(
         F.count(F.lit(1)).alias("n"), F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
     return (per_value.groupBy("symbol", "trade_id")
             .agg(F.sum("n").alias("copies"), F.min("lo").alias("first_offset"),

@@ -21,12 +21,24 @@ def _watched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_frames(frames: DataFrame, watched: DataFrame, out_dir: str,
                   cfg: SurveillanceConfig = DEFAULT) -> None:
-    """One ingest pass: write normalized watched trades, keyed messages and rejects."""
-    classified = ig.classify_frames(frames)
-    accepted = ig.normalize_trades(classified.filter(F.col("outcome") == "accepted"))
+    """One ingest pass: write normalized watched trades, keyed messages and rejects.
+
+    Frames are parsed once: the classified frames are written to the run
+    folder partitioned by outcome (rejects keep their payload, accepted
+    frames keep only the parsed fields), and both outputs read their own
+    partitions back.
+    """
+    spark = frames.sparkSession
+    classified = ig.classify_frames(frames).filter(F.col("outcome") != "dropped")
+    (classified.select("frame_id", "received_at",
+                       F.when(F.col("outcome") != "accepted", F.col("payload")).alias("payload"),
+                       "r", "outcome")
+     .write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/classified"))
+    parsed = spark.read.parquet(f"{out_dir}/classified")
+    accepted = ig.normalize_trades(parsed.filter(F.col("outcome") == "accepted"))
     trades = ig.watched_only(accepted, watched, cfg).select(*INGEST_COLUMNS)
     sinks.append_table(trades, f"{out_dir}/trades")
-    rejects = classified.filter(F.col("outcome").isin(*ig.REJECT_REASONS)) \
+    rejects = parsed.filter(F.col("outcome").isin(*ig.REJECT_REASONS)) \
         .select("frame_id", "received_at", "payload", F.col("outcome").alias("reject_reason"))
     sinks.append_table(rejects, f"{out_dir}/quarantine")
     written = frames.sparkSession.read.parquet(f"{out_dir}/trades")

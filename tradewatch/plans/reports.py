@@ -67,7 +67,7 @@ def analyst_context(spark: SparkSession, data_dir: str, as_of=None,
                   .select("_one", rp.dashboard_section(F.nullif(F.col("body"), F.lit("")),
                                                        F.col("active_alerts")).alias("board_text")))
     questions = read_table(spark, data_dir, "analyst_questions")
-    sections = signal_sections(stored_signals(spark, data_dir, cfg), question_scopes(questions), cfg)
+    sections = signal_sections(stored_signals(spark, data_dir, cfg, scored), question_scopes(questions), cfg)
     fixed = F.broadcast(board_text.join(alerts_section(read_table(spark, data_dir, "aml_alerts")), "_one"))
     return (sections.withColumn("_one", F.lit(1)).join(fixed, "_one")
             .select(F.when(F.col("scope_key") == "", F.lit(None)).otherwise(F.col("scope_key")).alias("scope"),
@@ -101,7 +101,7 @@ def grounded_prompts(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig
     counts = stt.running_count_as_of(
         anomalies, questions.select(F.col("question_id").alias("probe_id"), F.col("asked_at").alias("at")),
         cfg.latest_ttl_seconds * 1000, cfg)
-    sections = materialize(signal_sections(stored_signals(spark, data_dir, cfg),
+    sections = materialize(signal_sections(stored_signals(spark, data_dir, cfg, scored),
                                            question_scopes(questions), cfg))
     alerts_text = F.broadcast(alerts_section(read_table(spark, data_dir, "aml_alerts")))
     q = (questions.select("question_id", "question", _scope(F.col("symbol")).alias("scope"))

@@ -51,10 +51,12 @@ def store_anomaly_signals(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/risk_signals").select(*st.RISK_SIGNAL_COLUMNS)
 
 
-def stored_signals(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
+def stored_signals(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT,
+                   scored: DataFrame | None = None) -> DataFrame:
     """The signal store as the reads see it: ids are trade ids and
-    ``computed_at`` is the window end, so reads are reproducible."""
-    scored = scored_topic(spark, data_dir, cfg)
+    ``computed_at`` is the window end, so reads are reproducible.  ``scored``
+    reuses an already scored topic."""
+    scored = scored if scored is not None else scored_topic(spark, data_dir, cfg)
     window_end = F.timestamp_millis(F.col("window_start_ms") + cfg.window_ms)
     good, _ = st.split_valid(conformed_signals(scored, "trade_id", window_end, cfg))
     return good

@@ -130,7 +130,7 @@ def learned_anomaly_score(spark: SparkSession, data_dir: str, cfg: SurveillanceC
     from tradewatch.plans.signals import stored_signals
     scored = scored_topic(spark, data_dir, cfg)
     model = sv.normal_zscore_model(scored)
-    signals = stored_signals(spark, data_dir, cfg).select(
+    signals = stored_signals(spark, data_dir, cfg, scored).select(
         F.lit("risk_signals").alias("target"), F.col("id"), "symbol",
         F.col("price_zscore").cast("double").alias("zscore"))
     alerts = read_table(spark, data_dir, "aml_alerts").select(
