@@ -52,10 +52,33 @@ def alerts_section(alerts: DataFrame) -> DataFrame:
         rp.alerts_section(F.col("body")).alias("alerts_text"), F.lit(1).alias("_one"))
 
 
+SCORED_FOR_REPORTS = ["symbol", "trade_id", "msg_offset", "trade_time_ms", "window_start_ms", "vwap",
+                      "price_zscore", "volume_zscore", "is_anomalous", "trade_count", "total_volume"]
+
+
+def _scored_once(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig) -> DataFrame:
+    """The scored topic, narrowed to what reports read and kept for reuse.
+
+    A report reads the scored trades several times (latest values, anomaly
+    counts, stored signals); keeping a narrow projection avoids decoding
+    the topic's JSON once per read.  Callers materialize their (small)
+    result and then release it.
+    """
+    return scored_topic(spark, data_dir, cfg).select(*SCORED_FOR_REPORTS).persist()
+
+
 def analyst_context(spark: SparkSession, data_dir: str, as_of=None,
                     cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     as_of = as_of if as_of is not None else feed_end(spark, data_dir)
-    scored = scored_topic(spark, data_dir, cfg)
+    scored = _scored_once(spark, data_dir, cfg)
+    try:
+        return materialize(_analyst_context(spark, data_dir, as_of, scored, cfg))
+    finally:
+        scored.unpersist()
+
+
+def _analyst_context(spark: SparkSession, data_dir: str, as_of, scored: DataFrame,
+                     cfg: SurveillanceConfig) -> DataFrame:
     watched = read_table(spark, data_dir, "instruments").filter(F.col("watched"))
     live = stt.latest_as_of(scored, as_of, cfg)
     active = stt.active_alert_count(scored, as_of)
@@ -83,8 +106,16 @@ def watchlist(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFA
 
 
 def grounded_prompts(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
+    scored = _scored_once(spark, data_dir, cfg)
+    try:
+        return materialize(_grounded_prompts(spark, data_dir, scored, cfg))
+    finally:
+        scored.unpersist()
+
+
+def _grounded_prompts(spark: SparkSession, data_dir: str, scored: DataFrame,
+                      cfg: SurveillanceConfig) -> DataFrame:
     questions = read_table(spark, data_dir, "analyst_questions")
-    scored = scored_topic(spark, data_dir, cfg)
     symbols = watchlist(spark, data_dir, cfg)
     # Dashboard per question: one probe per (question, watched symbol) at asked_at.
     probes = questions.select(

@@ -45,9 +45,8 @@ def store_anomaly_signals(spark: SparkSession, data_dir: str, out_dir: str | Non
                           cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """Append anomalous scored trades to ``risk_signals``; rejects go to quarantine."""
     out = out_dir or new_run_dir(spark, "risk_signals")
-    good, bad = st.split_valid(conformed_signals(scored_topic(spark, data_dir, cfg), cfg=cfg))
-    sinks.append_table(good, f"{out}/risk_signals")
-    sinks.append_table(bad, f"{out}/risk_signals_quarantine")
+    conformed = conformed_signals(scored_topic(spark, data_dir, cfg), cfg=cfg)
+    sinks.write_split(conformed, f"{out}/risk_signals", f"{out}/risk_signals_quarantine")
     return spark.read.parquet(f"{out}/risk_signals").select(*st.RISK_SIGNAL_COLUMNS)
 
 
@@ -106,14 +105,12 @@ def append_new_alerts(spark: SparkSession, alerts: DataFrame, store_dir: str) ->
     Rejected rows go to ``<store_dir>/quarantine``.  Re-running with the same
     anomalies appends nothing, because ids derive from (symbol, trade_id).
     """
-    good, bad = st.split_valid(alerts)
     existing = _store_or_empty(spark, f"{store_dir}/alerts", ALERT_STORE_SCHEMA).select("alert_id")
-    new = good.select(*st.ALERT_COLUMNS).join(existing, "alert_id", "left_anti")
+    fresh = alerts.join(existing, "alert_id", "left_anti")
     # Each append lands in its own sub-folder, so the rows of this append can
     # be read back exactly while the store folder reads as one table.
     appended = f"{store_dir}/alerts/append={uuid.uuid4().hex}"
-    new.write.mode("overwrite").parquet(appended)
-    sinks.append_table(bad, f"{store_dir}/quarantine")
+    sinks.write_split(fresh, appended, f"{store_dir}/quarantine", columns=st.ALERT_COLUMNS, append=False)
     return spark.read.schema(ALERT_STORE_SCHEMA).parquet(appended)
 
 
@@ -131,19 +128,6 @@ ARCHIVE_SCHEMA = (
     "trade_time_iso timestamp, ingested_at timestamp")
 
 
-def archive_candidates(deduped: DataFrame, archive: DataFrame, first_id: int,
-                       min_offset: int, cfg: SurveillanceConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """(trades to add, rejected trades) for an archive merge.
-
-    New ids are ``first_id`` plus the record's distance from the smallest
-    offset: unique, above every existing id, and the same on a rerun.
-    """
-    id_col = F.lit(first_id) + F.col("msg_offset") - F.lit(min_offset)
-    good, bad = st.split_valid(st.conform_archive(deduped, id_col, cfg))
-    new = good.join(archive.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
-    return new.select(*st.ARCHIVE_COLUMNS), bad
-
-
 def archive_raw_trades(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                        cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """Merge topic trades into the archive; the result is the whole archive.
@@ -160,7 +144,8 @@ def archive_raw_trades(spark: SparkSession, data_dir: str, store_dir: str | None
     bounds = archive.agg(F.max("id").alias("m")).first()
     first_id = (bounds["m"] or 0) + 1
     min_offset = deduped.agg(F.min("msg_offset").alias("o")).first()["o"] or 0
-    new, bad = archive_candidates(deduped, archive, first_id, min_offset, cfg)
-    sinks.append_table(new, added_path)
-    sinks.append_table(bad, f"{store}/quarantine")
+    id_col = F.lit(first_id) + F.col("msg_offset") - F.lit(min_offset)
+    conformed = st.conform_archive(deduped, id_col, cfg).join(
+        archive.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
+    sinks.write_split(conformed, added_path, f"{store}/quarantine", columns=st.ARCHIVE_COLUMNS)
     return base.unionByName(spark.read.schema(ARCHIVE_SCHEMA).parquet(added_path))

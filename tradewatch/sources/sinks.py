@@ -19,6 +19,25 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def write_split(conformed: DataFrame, good_path: str, bad_path: str,
+                columns: Sequence[str] | None = None, append: bool = True) -> None:
+    """Write rows without a ``violation`` to ``good_path`` and the others, with
+    their violation, to ``bad_path``.
+
+    The conformed rows are persisted for the two writes and released after,
+    so their inputs are read and decoded once.
+    """
+    kept = conformed.persist()
+    try:
+        good = kept.filter(F.col("violation").isNull()).drop("violation")
+        if columns:
+            good = good.select(*columns)
+        good.write.mode("append" if append else "overwrite").parquet(good_path)
+        kept.filter(F.col("violation").isNotNull()).write.mode("append").parquet(bad_path)
+    finally:
+        kept.unpersist()
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the ``batch_id`` partition of a partitioned folder (idempotent)."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
