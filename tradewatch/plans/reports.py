@@ -17,8 +17,7 @@ from tradewatch.operators import state as stt
 from tradewatch.operators.joins import join_small, materialize
 from tradewatch.operators.ranking import top_n, top_n_per_group
 from tradewatch.plans.signals import signal_order, stored_signals
-from tradewatch.plans.state import feed_end
-from tradewatch.plans.trades import scored_topic
+from tradewatch.plans.trades import newest_trade_time, with_scored
 from tradewatch.sources.tables import read_table
 
 def _scope(symbol: F.Column) -> F.Column:
@@ -52,29 +51,12 @@ def alerts_section(alerts: DataFrame) -> DataFrame:
         rp.alerts_section(F.col("body")).alias("alerts_text"), F.lit(1).alias("_one"))
 
 
-SCORED_FOR_REPORTS = ["symbol", "trade_id", "msg_offset", "trade_time_ms", "window_start_ms", "vwap",
-                      "price_zscore", "volume_zscore", "is_anomalous", "trade_count", "total_volume"]
-
-
-def _scored_once(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig) -> DataFrame:
-    """The scored topic, narrowed to what reports read and kept for reuse.
-
-    A report reads the scored trades several times (latest values, anomaly
-    counts, stored signals); keeping a narrow projection avoids decoding
-    the topic's JSON once per read.  Callers materialize their (small)
-    result and then release it.
-    """
-    return scored_topic(spark, data_dir, cfg).select(*SCORED_FOR_REPORTS).persist()
-
-
 def analyst_context(spark: SparkSession, data_dir: str, as_of=None,
                     cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    as_of = as_of if as_of is not None else feed_end(spark, data_dir)
-    scored = _scored_once(spark, data_dir, cfg)
-    try:
-        return materialize(_analyst_context(spark, data_dir, as_of, scored, cfg))
-    finally:
-        scored.unpersist()
+    def build(scored: DataFrame) -> DataFrame:
+        at = as_of if as_of is not None else newest_trade_time(scored)
+        return _analyst_context(spark, data_dir, at, scored, cfg)
+    return with_scored(spark, data_dir, build, cfg)
 
 
 def _analyst_context(spark: SparkSession, data_dir: str, as_of, scored: DataFrame,
@@ -106,11 +88,7 @@ def watchlist(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFA
 
 
 def grounded_prompts(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    scored = _scored_once(spark, data_dir, cfg)
-    try:
-        return materialize(_grounded_prompts(spark, data_dir, scored, cfg))
-    finally:
-        scored.unpersist()
+    return with_scored(spark, data_dir, lambda scored: _grounded_prompts(spark, data_dir, scored, cfg), cfg)
 
 
 def _grounded_prompts(spark: SparkSession, data_dir: str, scored: DataFrame,

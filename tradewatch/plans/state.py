@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
 from tradewatch.operators import state as stt
-from tradewatch.plans.trades import decoded_topic, scored_topic
+from tradewatch.plans.trades import decoded_topic, newest_trade_time, scored_topic, with_scored
 from tradewatch.session import new_run_dir
 from tradewatch.sources.tables import read_table
 
@@ -33,8 +33,11 @@ def latest_state_ttl(spark: SparkSession, data_dir: str, as_of=None, ttl_seconds
                      cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     if ttl_seconds is not None:
         cfg = SurveillanceConfig(**{**cfg.__dict__, "latest_ttl_seconds": ttl_seconds})
-    as_of = as_of if as_of is not None else feed_end(spark, data_dir)
-    return stt.latest_as_of(scored_topic(spark, data_dir, cfg), as_of, cfg).select(*stt.LATEST_COLUMNS)
+
+    def build(scored: DataFrame) -> DataFrame:
+        at = as_of if as_of is not None else newest_trade_time(scored)
+        return stt.latest_as_of(scored, at, cfg).select(*stt.LATEST_COLUMNS)
+    return with_scored(spark, data_dir, build, cfg)
 
 
 def active_alert_count(spark: SparkSession, data_dir: str, as_of=None,
@@ -44,11 +47,12 @@ def active_alert_count(spark: SparkSession, data_dir: str, as_of=None,
 
 def risk_dashboard(spark: SparkSession, data_dir: str, as_of=None,
                    cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    as_of = as_of if as_of is not None else feed_end(spark, data_dir)
-    scored = scored_topic(spark, data_dir, cfg)
     watched = read_table(spark, data_dir, "instruments").filter(F.col("watched"))
-    return stt.dashboard(watched, stt.latest_as_of(scored, as_of, cfg),
-                         stt.active_alert_count(scored, as_of))
+
+    def build(scored: DataFrame) -> DataFrame:
+        at = as_of if as_of is not None else newest_trade_time(scored)
+        return stt.dashboard(watched, stt.latest_as_of(scored, at, cfg), stt.active_alert_count(scored, at))
+    return with_scored(spark, data_dir, build, cfg)
 
 
 def lookup_symbols(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:

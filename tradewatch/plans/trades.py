@@ -29,6 +29,32 @@ def scored_topic(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = D
     return sc.score_trades(decoded_topic(spark, data_dir), cfg, stamp=stamp)
 
 
+SCORED_FOR_STATE = ["symbol", "trade_id", "msg_offset", "trade_time_ms", "window_start_ms", "vwap",
+                    "price_zscore", "volume_zscore", "is_anomalous", "trade_count", "total_volume"]
+
+
+def with_scored(spark: SparkSession, data_dir: str, build, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
+    """Run ``build(scored)`` over a narrow, persisted projection of the scored
+    topic and return its result written to the checkpoint folder.
+
+    For jobs with small results that read the scored trades several times
+    (latest values, anomaly counts, stored signals, the default moment): the
+    topic's JSON is decoded once, and the persisted trades are released
+    before returning.
+    """
+    from tradewatch.operators.joins import materialize
+    scored = scored_topic(spark, data_dir, cfg).select(*SCORED_FOR_STATE).persist()
+    try:
+        return materialize(build(scored))
+    finally:
+        scored.unpersist()
+
+
+def newest_trade_time(scored: DataFrame):
+    """Newest trade time among scored trades (one scalar aggregate)."""
+    return scored.agg(F.max(F.timestamp_millis("trade_time_ms"))).first()[0]
+
+
 def scored_per_batch(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT,
                      stamp: str | None = None) -> DataFrame:
     """Every topic trade scored within its replayed micro-batch."""
