@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def append_table(df: DataFrame, path: str, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> None:
+    """Append rows to a table: a parquet folder by default, or any writer
+    format such as ``jdbc`` (with ``url`` and ``dbtable`` in ``options``)."""
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    if fmt == "jdbc":
+        writer.save()
+    else:
+        writer.save(path)
 
 
 def write_split(conformed: DataFrame, good_path: str, bad_path: str,

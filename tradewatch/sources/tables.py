@@ -50,6 +50,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_store(spark: SparkSession, name: str, url: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Read a store table over JDBC, cast to its declared schema.
+
+    ``options`` carries the driver, credentials and partitioning options
+    (``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``)
+    so large tables are read by parallel range queries.
+    """
+    df = spark.read.format("jdbc").option("url", url).option("dbtable", name).options(**(options or {})).load()
+    fields = [f.strip().split(" ", 1) for f in schema_of(name).split(", ")]
+    return df.select(*[df[c].cast(t).alias(c) for c, t in fields])
+
+
 class Tables:
     """Lazy accessors for the tables of one data folder."""
 
