@@ -51,3 +51,15 @@ def test_render_double():
     df = spark.createDataFrame([(3107.22,), (0.0,), (1e-05,), (None,), (2.5000004,), (-1.25,)], "x double")
     got = [r[0] for r in df.select(render_double(F.col("x"))).collect()]
     assert got == ["3107.22", "0.0", "0.00001", "None", "2.5", "-1.25"]
+
+
+def test_prompt_context_equals_context_at_asked_time(spark, sf001):
+    from tradewatch.sources.tables import read_table
+    prompts = {r.question_id: r for r in reports.grounded_prompts(spark, sf001).collect()}
+    questions = read_table(spark, sf001, "analyst_questions").orderBy("question_id").collect()
+    picked = [q for q in questions if q.symbol][:2] + [q for q in questions if not q.symbol][:1]
+    for q in picked:
+        scope = q.symbol.upper() if q.symbol else None
+        contexts = {r.scope: r.context for r in reports.analyst_context(spark, sf001, as_of=q.asked_at).collect()}
+        expected = rp.PROMPT_HEAD + contexts[scope] + rp.PROMPT_TAIL + q.question
+        assert prompts[q.question_id].prompt == expected

@@ -28,10 +28,6 @@ def millis_to_ts(ms: str | Column) -> Column:
     return F.timestamp_millis(col(ms))
 
 
-def ts_to_millis(ts: str | Column) -> Column:
-    return F.unix_millis(col(ts))
-
-
 def ts_text(ts: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' in the session time zone (UTC)."""
     return F.date_format(col(ts), "yyyy-MM-dd HH:mm:ss")

@@ -8,7 +8,6 @@ every executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -61,7 +60,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/tradewatch/{name}/{uuid.uuid4().hex}"
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")

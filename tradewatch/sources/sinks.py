@@ -50,13 +50,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def read_folder(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_batches_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty when none exist)."""
     try:

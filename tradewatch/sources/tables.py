@@ -60,16 +60,3 @@ def read_store(spark: SparkSession, name: str, url: str, options: dict[str, str]
     df = spark.read.format("jdbc").option("url", url).option("dbtable", name).options(**(options or {})).load()
     fields = [f.strip().split(" ", 1) for f in schema_of(name).split(", ")]
     return df.select(*[df[c].cast(t).alias(c) for c, t in fields])
-
-
-class Tables:
-    """Lazy accessors for the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
