@@ -18,6 +18,13 @@ TRADE_MESSAGE_SCHEMA = (
     "notional_value double, is_buyer_maker boolean, trade_time_ms bigint, "
     "trade_time_iso string, ingested_at string")
 
+# Text fields are read as variants so that a number or object given where
+# text is expected decodes to NULL instead of its JSON text.
+TEXT_FIELDS = ("event_type", "symbol", "trade_time_iso", "ingested_at")
+_PARSE_SCHEMA = ", ".join(
+    f"{name} variant" if name in TEXT_FIELDS else f"{name} {typ}"
+    for name, typ in (f.split(" ", 1) for f in TRADE_MESSAGE_SCHEMA.split(", ")))
+
 DECODED_COLUMNS = [
     "msg_offset", "msg_time", "event_type", "symbol", "trade_id", "price", "quantity",
     "notional_value", "is_buyer_maker", "trade_time_ms", "trade_time", "trade_time_iso",
@@ -38,13 +45,19 @@ def decode_trade_messages(topic: DataFrame, keep: tuple[str, ...] = (),
     ``with_order_ids`` also decodes the buyer and seller order ids, which the
     scoring job does not read.
     """
-    schema = TRADE_MESSAGE_SCHEMA + (", " + ORDER_ID_FIELDS if with_order_ids else "")
+    schema = _PARSE_SCHEMA + (", " + ORDER_ID_FIELDS if with_order_ids else "")
     parsed = topic.select(
         "msg_offset", "msg_time", *keep,
         F.from_json("msg_value", schema, _JSON_OPTIONS).alias("m"))
-    fields = [F.col(f"m.{c}").alias(c) if c != "trade_time" else
-              millis_to_ts("m.trade_time_ms").alias("trade_time")
-              for c in DECODED_COLUMNS[2:]]
+
+    def field(c: str):
+        if c == "trade_time":
+            return millis_to_ts("m.trade_time_ms").alias("trade_time")
+        if c in TEXT_FIELDS:
+            v = F.col(f"m.{c}")
+            return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string")).alias(c)
+        return F.col(f"m.{c}").alias(c)
+    fields = [field(c) for c in DECODED_COLUMNS[2:]]
     orders = [F.col("m.buyer_order_id").alias("buyer_order_id"),
               F.col("m.seller_order_id").alias("seller_order_id")] if with_order_ids else []
     return parsed.select("msg_offset", "msg_time", *keep, *fields, *orders)
