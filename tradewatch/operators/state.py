@@ -59,13 +59,12 @@ def active_alert_count(scored: DataFrame, as_of=None) -> DataFrame:
 
 def dashboard(watched: DataFrame, live: DataFrame, active: DataFrame) -> DataFrame:
     """Every watched symbol, its live VWAP and z-score (NULL if none), and the
-    anomaly count.  ``active`` is a one-row aggregate, so joining it on a
-    constant key is a broadcast of exactly one row."""
-    rows = (watched.select("symbol", F.upper("symbol").alias("_k"))
+    anomaly count.  ``active`` is a one-row aggregate; its single value is
+    fetched and added as a constant column."""
+    count = active.first()["active_alerts"]
+    return (watched.select("symbol", F.upper("symbol").alias("_k"))
             .join(live.select(F.col("symbol").alias("_k"), "vwap", "zscore"), "_k", "left")
-            .withColumn("_one", F.lit(1)))
-    one = F.broadcast(active.withColumn("_one", F.lit(1)))
-    return rows.join(one, "_one").select("symbol", "vwap", "zscore", "active_alerts")
+            .select("symbol", "vwap", "zscore", F.lit(count).cast("long").alias("active_alerts")))
 
 
 def collapse_per_milli(scored: DataFrame) -> DataFrame:

@@ -102,11 +102,12 @@ def score_against_model(rows: DataFrame, z_col: str, model: DataFrame,
     history with a smaller |z| (the all-symbols model when the symbol is new)."""
     m = model.select(F.col("symbol").alias("_ms"), "quantiles")
     keyed = rows.withColumn("_ms", F.upper("symbol"))
-    with_own = join_small(keyed, m, "_ms", "left", cfg)
-    fallback = m.filter(F.col("_ms") == "*").select(F.col("quantiles").alias("_fallback"))
-    joined = join_small(with_own.withColumn("_one", F.lit(1)), fallback.withColumn("_one", F.lit(1)),
-                        "_one", "left", cfg)
-    qs = F.coalesce("quantiles", "_fallback")
+    joined = join_small(keyed, m.filter(F.col("_ms") != "*"), "_ms", "left", cfg)
+    # The all-symbols model is one fixed-length array: fetch it and inline it.
+    overall = m.filter(F.col("_ms") == "*").first()
+    fallback = (F.array(*[F.lit(x) for x in overall["quantiles"]])
+                if overall is not None and overall["quantiles"] else F.lit(None).cast("array<double>"))
+    qs = F.coalesce(F.col("quantiles"), fallback)
     az = F.abs(F.col(z_col).cast("double"))
     levels = F.array(*[F.lit(x) for x in QUANTILES])
     below = F.size(F.filter(qs, lambda q: q < az))
@@ -115,4 +116,4 @@ def score_against_model(rows: DataFrame, z_col: str, model: DataFrame,
                               F.when(az.isNull() | qs.isNull(), F.lit(None))
                               .when(F.isnan(az), F.lit(1.0))
                               .otherwise(share).cast("decimal(10,6)"))
-            .drop("_ms", "quantiles", "_fallback", "_one"))
+            .drop("_ms", "quantiles"))

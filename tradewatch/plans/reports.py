@@ -44,11 +44,11 @@ def signal_sections(stored: DataFrame, scopes: DataFrame, cfg: SurveillanceConfi
             .select("scope_key", rp.signals_section(F.col("body")).alias("signals_text")))
 
 
-def alerts_section(alerts: DataFrame) -> DataFrame:
-    """One row: the rendered section of the ten newest alerts."""
+def alerts_section(alerts: DataFrame) -> str:
+    """The rendered section of the ten newest alerts (a few lines of text)."""
     recent = co.recent_alerts(alerts, None, rp.CONTEXT_LINES)
     return recent.agg(rp.ordered_text(F.col("rank"), rp.alert_line()).alias("body")).select(
-        rp.alerts_section(F.col("body")).alias("alerts_text"), F.lit(1).alias("_one"))
+        rp.alerts_section(F.col("body")).alias("alerts_text")).first()[0]
 
 
 def analyst_context(spark: SparkSession, data_dir: str, as_of=None,
@@ -64,19 +64,20 @@ def _analyst_context(spark: SparkSession, data_dir: str, as_of, scored: DataFram
     watched = read_table(spark, data_dir, "instruments").filter(F.col("watched"))
     live = stt.latest_as_of(scored, as_of, cfg)
     active = stt.active_alert_count(scored, as_of)
-    board = (watched.select("symbol", F.upper("symbol").alias("_k"))
-             .join(live.select(F.col("symbol").alias("_k"), "vwap", "zscore"), "_k", "left")
-             .agg(rp.ordered_text(F.col("symbol"), rp.dashboard_line()).alias("body")))
-    board_text = (board.withColumn("_one", F.lit(1))
-                  .join(F.broadcast(active.withColumn("_one", F.lit(1))), "_one")
-                  .select("_one", rp.dashboard_section(F.nullif(F.col("body"), F.lit("")),
-                                                       F.col("active_alerts")).alias("board_text")))
+    count = active.first()["active_alerts"]
+    # The dashboard and alert sections are the same for every scope and a few
+    # lines long: render each once and add it as a constant.
+    board_text = (watched.select("symbol", F.upper("symbol").alias("_k"))
+                  .join(live.select(F.col("symbol").alias("_k"), "vwap", "zscore"), "_k", "left")
+                  .agg(rp.ordered_text(F.col("symbol"), rp.dashboard_line()).alias("body"))
+                  .select(rp.dashboard_section(F.nullif(F.col("body"), F.lit("")), F.lit(count)))
+                  .first()[0])
+    alerts_text = alerts_section(read_table(spark, data_dir, "aml_alerts"))
     questions = read_table(spark, data_dir, "analyst_questions")
     sections = signal_sections(stored_signals(spark, data_dir, cfg, scored), question_scopes(questions), cfg)
-    fixed = F.broadcast(board_text.join(alerts_section(read_table(spark, data_dir, "aml_alerts")), "_one"))
-    return (sections.withColumn("_one", F.lit(1)).join(fixed, "_one")
-            .select(F.when(F.col("scope_key") == "", F.lit(None)).otherwise(F.col("scope_key")).alias("scope"),
-                    F.concat_ws("\n", "board_text", "signals_text", "alerts_text").alias("context")))
+    return sections.select(
+        F.when(F.col("scope_key") == "", F.lit(None)).otherwise(F.col("scope_key")).alias("scope"),
+        F.concat_ws("\n", F.lit(board_text), "signals_text", F.lit(alerts_text)).alias("context"))
 
 
 def watchlist(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> list[str]:
@@ -112,14 +113,13 @@ def _grounded_prompts(spark: SparkSession, data_dir: str, scored: DataFrame,
         cfg.latest_ttl_seconds * 1000, cfg)
     sections = materialize(signal_sections(stored_signals(spark, data_dir, cfg, scored),
                                            question_scopes(questions), cfg))
-    alerts_text = F.broadcast(alerts_section(read_table(spark, data_dir, "aml_alerts")))
+    alerts_text = alerts_section(read_table(spark, data_dir, "aml_alerts"))
     q = (questions.select("question_id", "question", _scope(F.col("symbol")).alias("scope"))
          .join(board, "question_id", "left")
          .join(counts.select(F.col("probe_id").alias("question_id"), F.col("count").alias("active")),
                "question_id", "left")
          .withColumn("scope_key", F.coalesce("scope", F.lit(""))))
     q = join_small(q, sections, "scope_key", "left", cfg, already_materialized=True)
-    q = q.withColumn("_one", F.lit(1)).join(alerts_text, "_one")
     board_text = rp.dashboard_section(F.col("body"), F.coalesce("active", F.lit(0)))
-    context = F.concat_ws("\n", board_text, "signals_text", "alerts_text")
+    context = F.concat_ws("\n", board_text, "signals_text", F.lit(alerts_text))
     return q.select("question_id", "scope", rp.prompt(context, F.col("question")).alias("prompt"))
