@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,13 @@ def ingest_frames(frames: DataFrame, watched: DataFrame, out_dir: str,
     partitions back.
     """
     spark = frames.sparkSession
+    staged = f"{out_dir}/classified/{uuid.uuid4().hex}"
     classified = ig.classify_frames(frames).filter(F.col("outcome") != "dropped")
     (classified.select("frame_id", "received_at",
                        F.when(F.col("outcome") != "accepted", F.col("payload")).alias("payload"),
                        "r", "outcome")
-     .write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/classified"))
-    parsed = spark.read.parquet(f"{out_dir}/classified")
+     .write.mode("errorifexists").partitionBy("outcome").parquet(staged))
+    parsed = spark.read.parquet(staged)
     accepted = ig.normalize_trades(parsed.filter(F.col("outcome") == "accepted"))
     trades = ig.watched_only(accepted, watched, cfg).select(*INGEST_COLUMNS)
     sinks.append_table(trades, f"{out_dir}/trades")

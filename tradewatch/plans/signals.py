@@ -143,7 +143,9 @@ def archive_raw_trades(spark: SparkSession, data_dir: str, store_dir: str | None
     deduped = ta.dedup_trades(decoded_topic(spark, data_dir))
     bounds = archive.agg(F.max("id").alias("m")).first()
     first_id = (bounds["m"] or 0) + 1
-    min_offset = deduped.agg(F.min("msg_offset").alias("o")).first()["o"] or 0
+    # The smallest offset of the raw topic (one column, no decoding) bounds
+    # every candidate's offset from below, so new ids stay above first_id.
+    min_offset = read_table(spark, data_dir, "trade_topic").agg(F.min("msg_offset")).first()[0] or 0
     id_col = F.lit(first_id) + F.col("msg_offset") - F.lit(min_offset)
     conformed = st.conform_archive(deduped, id_col, cfg).join(
         archive.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")

@@ -25,7 +25,7 @@ def latest_signal_per_symbol(spark: SparkSession, data_dir: str, out_dir: str |
                              cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """Write the latest value per symbol as a small keyed table and return it."""
     out = out_dir or new_run_dir(spark, "latest_state")
-    stt.latest_per_symbol(scored_topic(spark, data_dir, cfg)).write.mode("overwrite").parquet(out)
+    stt.latest_per_symbol(scored_topic(spark, data_dir, cfg)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select(*stt.LATEST_COLUMNS)
 
 

@@ -39,14 +39,19 @@ def write_split(conformed: DataFrame, good_path: str, bad_path: str,
         good = kept.filter(F.col("violation").isNull()).drop("violation")
         if columns:
             good = good.select(*columns)
-        good.write.mode("append" if append else "overwrite").parquet(good_path)
+        good.write.mode("append" if append else "errorifexists").parquet(good_path)
         kept.filter(F.col("violation").isNotNull()).write.mode("append").parquet(bad_path)
     finally:
         kept.unpersist()
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the ``batch_id`` partition of a partitioned folder (idempotent)."""
+    """Write one micro-batch's rows as the ``batch_id`` partition of ``path``.
+
+    The partition folder belongs to that batch alone; when the stream replays
+    the batch after a restart, the folder its own earlier attempt wrote is
+    replaced, so the output holds each batch once.
+    """
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
