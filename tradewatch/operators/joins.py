@@ -17,17 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
-from tradewatch.session import shared_root
+from tradewatch.session import new_run_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a parquet table in the shared folder and read it back.
 
-    Used for small intermediate tables that are both counted and joined, so
-    they are computed once and survive the loss of an executor.
+    Used for small intermediate tables that are both counted and joined: the
+    plan runs once, later reads cost a file scan, and the table survives the
+    loss of an executor.  (A reliable RDD checkpoint would run the plan twice,
+    once for the action and once to write the files.)
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",

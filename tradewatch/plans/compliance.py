@@ -35,11 +35,14 @@ def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_aml_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    """Check every alert; rejects are written with their violation to quarantine."""
+    """Check every alert: passing rows go to ``valid``, rejects with their
+    violation to ``quarantine``; the result names each alert's violation."""
     out = out_dir or new_run_dir(spark, "alert_validation")
     checked = co.validate_alerts(_alerts(spark, data_dir), cfg)
-    sinks.append_table(checked.filter(F.col("violation").isNotNull()), f"{out}/quarantine")
-    return checked.select("id", "violation")
+    sinks.write_split(checked, f"{out}/valid", f"{out}/quarantine")
+    valid = spark.read.parquet(f"{out}/valid").select("id", F.lit(None).cast("string").alias("violation"))
+    rejected = spark.read.parquet(f"{out}/quarantine").select("id", "violation")
+    return valid.unionByName(rejected)
 
 
 def alert_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
