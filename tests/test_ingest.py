@@ -79,3 +79,11 @@ def test_published_order_per_key(spark, sf001, tmp_path):
     assert sum(len(v) for v in by_key.values()) == len(rows)
     nulls_kept = msgs.filter(F.col("value").contains('"buyer_order_id":null')).count()
     assert nulls_kept >= 0
+
+
+def test_ingest_with_only_dropped_frames(spark, sf0001, tmp_path):
+    frames = read_table(spark, sf0001, "trade_frames").filter("frame_kind = 'binary' OR payload IS NULL")
+    watched = read_table(spark, sf0001, "instruments").filter("watched").select("symbol")
+    ip.ingest_frames(frames, watched, str(tmp_path / "x"))
+    assert spark.read.parquet(str(tmp_path / "x" / "trades")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "x" / "quarantine")).count() == 0

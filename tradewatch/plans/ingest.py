@@ -33,11 +33,12 @@ def ingest_frames(frames: DataFrame, watched: DataFrame, out_dir: str,
     spark = frames.sparkSession
     staged = f"{out_dir}/classified/{uuid.uuid4().hex}"
     classified = ig.classify_frames(frames).filter(F.col("outcome") != "dropped")
-    (classified.select("frame_id", "received_at",
-                       F.when(F.col("outcome") != "accepted", F.col("payload")).alias("payload"),
-                       "r", "outcome")
-     .write.mode("errorifexists").partitionBy("outcome").parquet(staged))
-    parsed = spark.read.parquet(staged)
+    to_write = classified.select("frame_id", "received_at",
+                                 F.when(F.col("outcome") != "accepted", F.col("payload")).alias("payload"),
+                                 "r", "outcome")
+    to_write.write.mode("errorifexists").partitionBy("outcome").parquet(staged)
+    # Read with the written schema: a run with no parsed frames leaves no files.
+    parsed = spark.read.schema(to_write.schema).parquet(staged)
     accepted = ig.normalize_trades(parsed.filter(F.col("outcome") == "accepted"))
     trades = ig.watched_only(accepted, watched, cfg).select(*INGEST_COLUMNS)
     sinks.append_table(trades, f"{out_dir}/trades")
