@@ -6,19 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewatch.plans import compliance, ingest, reports, signals, state, streams, trades
+from tradewatch.plans import compliance, ingest, reports, signals, state, streams, surveillance, trades
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = (trades, signals, state, compliance, reports, ingest, streams)
+    modules = (trades, surveillance, signals, state, compliance, reports, ingest, streams)
     names = {
         trades: ["decode_trade_messages", "window_statistics", "score_trades_backfill",
                  "score_trades_per_batch", "batch_counts", "volume_anomalies", "dedup_trades",
                  "duplicate_trade_messages", "late_trade_report", "check_notional_values", "daily_vwap",
                  "rolling_vwap", "busiest_windows", "anomaly_rate_by_symbol_hour",
-                 "ingest_latency_percentiles", "wash_trade_candidates", "learned_anomaly_score"],
+                 "ingest_latency_percentiles"],
+        surveillance: ["wash_trade_candidates", "learned_anomaly_score"],
         signals: ["publish_signal_messages", "store_anomaly_signals", "recent_signals", "derive_aml_alerts",
                   "archive_raw_trades"],
         state: ["latest_signal_per_symbol", "latest_state_ttl", "active_alert_count", "risk_dashboard",

@@ -55,6 +55,18 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
+def read_batch_partition(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The rows one batch wrote, or None when that batch wrote no partition."""
+    if batch_id < 0:
+        return None
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/batch_id={int(batch_id)}")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+
+
 def read_batches_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty when none exist)."""
     try:
