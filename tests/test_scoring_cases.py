@@ -17,6 +17,7 @@ DECODED = ("msg_offset bigint, msg_time timestamp, event_type string, symbol str
 
 
 def make(spark, rows, symbol="AAAUSDQ"):
+    """Decoded trades made up for the test: one symbol, consecutive milliseconds."""
     data = []
     for i, row in enumerate(rows):
         price, qty, ms = (row + (BASE_MS + i,))[:3] if len(row) == 2 else row
