@@ -175,7 +175,7 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame,
     filters = reqs.select("filter_all", "filter_status").distinct()
     by_status = join_small(
         alerts.withColumnRenamed("status", "filter_status"),
-        filters.filter(~F.col("filter_all")), "filter_status", "inner", cfg
+        filters.filter(~F.col("filter_all")), "filter_status", "inner", cfg, materialize_small=False
     ).select("filter_all", "filter_status", "id", "created_at")
     all_alerts = alerts.select(F.lit(True).alias("filter_all"), F.lit("").alias("filter_status"),
                                "id", "created_at")

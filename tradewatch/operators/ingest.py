@@ -126,7 +126,8 @@ def watched_only(trades: DataFrame, watched_symbols: DataFrame,
     """Keep trades whose upper-cased symbol is watched (a semi-join against
     the instrument list, broadcast when its counted size allows)."""
     keys = watched_symbols.select(F.upper("symbol").alias("_w")).distinct()
-    return join_small(trades.withColumn("_w", F.upper("symbol")), keys, "_w", "left_semi", cfg).drop("_w")
+    return join_small(trades.withColumn("_w", F.upper("symbol")), keys, "_w", "left_semi", cfg,
+                      materialize_small=False).drop("_w")
 
 
 def trade_messages(trades: DataFrame) -> DataFrame:

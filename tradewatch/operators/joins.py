@@ -34,10 +34,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               cfg: SurveillanceConfig = DEFAULT, already_materialized: bool = False) -> DataFrame:
+               cfg: SurveillanceConfig = DEFAULT, materialize_small: bool = True) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only if its row count
-    is within ``cfg.broadcast_row_limit``."""
-    if not already_materialized:
+    is within ``cfg.broadcast_row_limit``.
+
+    ``small`` is first written as a table so that counting and joining it run
+    its plan once; pass ``materialize_small=False`` when it is cheap to
+    recompute (a distinct over a small reference table) or already written.
+    """
+    if materialize_small:
         small = materialize(small)
     if small.count() <= cfg.broadcast_row_limit:
         small = F.broadcast(small)

@@ -75,7 +75,7 @@ def frame_rejection_summary(spark: SparkSession, data_dir: str,
     keyed = classified.select("received_at", "outcome",
                               F.when(F.col("outcome") == "accepted", symbol).alias("_w"))
     watched = _watched(spark, data_dir).select(F.upper("symbol").alias("_w"), F.lit(True).alias("_hit")).distinct()
-    labelled = join_small(keyed, watched, "_w", "left", cfg).select(
+    labelled = join_small(keyed, watched, "_w", "left", cfg, materialize_small=False).select(
         "received_at",
         F.when(F.col("outcome") != "accepted", F.col("outcome"))
         .when(F.col("_hit"), F.lit("accepted")).otherwise(F.lit("unwatched")).alias("outcome"))
