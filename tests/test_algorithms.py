@@ -54,3 +54,33 @@ def test_latency_percentiles_within_one_percent(spark, sf001):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_lookup_as_of_matches_brute_force(spark):
+    import datetime as dt
+    from tradewatch.operators.state import lookup_as_of, running_count_as_of
+    rng = random.Random(3)
+    ttl = 300_000
+    base = 1_772_409_600_000
+    # Made-up value and probe times, dense around slice edges (multiples of ttl).
+    value_ms = sorted({base + k * ttl + d for k in range(4) for d in (-1, 0, 1, 5_000, 299_999)}
+                      | {base + rng.randint(0, 4 * ttl) for _ in range(40)})
+    values = [("K", ms, float(i)) for i, ms in enumerate(value_ms)] + [("J", base + 10, 99.0)]
+    vdf = spark.createDataFrame(values, "key string, trade_time_ms long, x double") \
+        .select("key", "trade_time_ms", F.struct("x").alias("v"))
+    probe_ms = [base + k * ttl + d for k in range(5) for d in (0, 1, 2, 299_999, 300_001)] + [base - 5]
+    probes = [(i, "K", dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)) for i, ms in enumerate(probe_ms)]
+    pdf = spark.createDataFrame(probes, "probe_id long, key string, at timestamp")
+    got = {r.probe_id: (r.v.x if r.v else None) for r in lookup_as_of(vdf, pdf, ttl).collect()}
+    for pid, _, at in probes:
+        at_ms = int(at.timestamp() * 1000)
+        live = [x for k, ms, x in values if k == "K" and ms <= at_ms and ms > at_ms - ttl]
+        latest = max(((ms, x) for k, ms, x in values if k == "K" and ms <= at_ms), default=None)
+        expected = latest[1] if latest and latest[1] in live else None
+        assert got[pid] == expected, (pid, at_ms)
+    events = spark.createDataFrame([(ms,) for ms in value_ms], "trade_time_ms long")
+    counts = {r.probe_id: r["count"] for r in
+              running_count_as_of(events, pdf.select("probe_id", "at"), ttl).collect()}
+    for pid, _, at in probes:
+        at_ms = int(at.timestamp() * 1000)
+        assert counts[pid] == sum(1 for ms in value_ms if ms <= at_ms)
