@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tradewatch.config import SurveillanceConfig
@@ -56,7 +58,8 @@ def test_latency_percentiles_within_one_percent(spark, sf001):
             assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * n)
 
 
-def test_lookup_as_of_matches_brute_force(spark):
+@pytest.mark.parametrize("probes_per_task", [200_000, 3])
+def test_lookup_as_of_matches_brute_force(spark, probes_per_task):
     import datetime as dt
     from tradewatch.operators.state import lookup_as_of, running_count_as_of
     rng = random.Random(3)
@@ -71,7 +74,8 @@ def test_lookup_as_of_matches_brute_force(spark):
     probe_ms = [base + k * ttl + d for k in range(5) for d in (0, 1, 2, 299_999, 300_001)] + [base - 5]
     probes = [(i, "K", dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)) for i, ms in enumerate(probe_ms)]
     pdf = spark.createDataFrame(probes, "probe_id long, key string, at timestamp")
-    got = {r.probe_id: (r.v.x if r.v else None) for r in lookup_as_of(vdf, pdf, ttl).collect()}
+    cfg = SurveillanceConfig(probes_per_task=probes_per_task)
+    got = {r.probe_id: (r.v.x if r.v else None) for r in lookup_as_of(vdf, pdf, ttl, cfg).collect()}
     for pid, _, at in probes:
         at_ms = int(at.timestamp() * 1000)
         live = [x for k, ms, x in values if k == "K" and ms <= at_ms and ms > at_ms - ttl]
@@ -80,7 +84,15 @@ def test_lookup_as_of_matches_brute_force(spark):
         assert got[pid] == expected, (pid, at_ms)
     events = spark.createDataFrame([(ms,) for ms in value_ms], "trade_time_ms long")
     counts = {r.probe_id: r["count"] for r in
-              running_count_as_of(events, pdf.select("probe_id", "at"), ttl).collect()}
+              running_count_as_of(events, pdf.select("probe_id", "at"), ttl, cfg).collect()}
     for pid, _, at in probes:
         at_ms = int(at.timestamp() * 1000)
         assert counts[pid] == sum(1 for ms in value_ms if ms <= at_ms)
+
+
+def test_salting_does_not_change_lookups(spark, sf001):
+    from tradewatch.plans.state import lookup_symbols
+    plain = {r.question_id: (r.vwap, r.zscore) for r in lookup_symbols(spark, sf001).collect()}
+    salted = {r.question_id: (r.vwap, r.zscore)
+              for r in lookup_symbols(spark, sf001, SurveillanceConfig(probes_per_task=2)).collect()}
+    assert plain == salted

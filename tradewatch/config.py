@@ -29,6 +29,9 @@ class SurveillanceConfig:
     # Width of the time slices that split a symbol's history for range
     # windows (rolling VWAP, as-of lookups).  A slice is sorted by one task.
     time_slice_ms: int = 60_000
+    # As-of lookups: a (symbol, time slice) with more probes than this is
+    # split over several tasks, each with a copy of the slice's values.
+    probes_per_task: int = 200_000
     # Maximum length of a stored symbol.
     symbol_max_length: int = 20
 

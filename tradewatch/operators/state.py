@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
-from tradewatch.operators.joins import join_small
+from tradewatch.operators.joins import join_small, materialize
 
 LATEST_COLUMNS = ["symbol", "vwap", "zscore", "is_anomalous", "updated_at"]
 
@@ -75,7 +75,34 @@ def collapse_per_milli(scored: DataFrame) -> DataFrame:
             .agg(F.max_by(payload, _write_order()).alias("v")))
 
 
-def lookup_as_of(values: DataFrame, probes: DataFrame, ttl_ms: int) -> DataFrame:
+def salt_hot_groups(probe_rows: DataFrame, value_rows: DataFrame, keys: list[str],
+                    cfg: SurveillanceConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` so no group of ``keys`` gives one task more than
+    ``cfg.probes_per_task`` probes.
+
+    Groups with more probes are split: each probe goes to one of
+    ``ceil(n / probes_per_task)`` salts by the hash of its id, and the group's
+    value rows (bounded by the slice width) are copied to every salt.  The
+    table of hot groups has one small row per hot group.
+    """
+    hot = materialize(
+        probe_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > cfg.probes_per_task)
+        .select(*keys, F.ceil(F.col("_n") / F.lit(cfg.probes_per_task)).cast("int").alias("_salts")))
+    salts = F.col("_salts")
+    probes = (join_small(probe_rows, hot, keys, "left", cfg, materialize_small=False)
+              .withColumn("_salt", F.when(salts.isNull(), F.lit(0))
+                          .otherwise(F.pmod(F.xxhash64("probe_id"), salts).cast("int")))
+              .drop("_salts"))
+    values = (join_small(value_rows, hot, keys, "left", cfg, materialize_small=False)
+              .withColumn("_salt", F.explode(F.when(salts.isNull(), F.array(F.lit(0)))
+                                             .otherwise(F.sequence(F.lit(0), salts - 1))))
+              .drop("_salts"))
+    return probes, values
+
+
+def lookup_as_of(values: DataFrame, probes: DataFrame, ttl_ms: int,
+                 cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """For each probe ``(probe_id, key, at)``, the latest value of ``key``
     written at or before ``at`` and less than ``ttl_ms`` old.
 
@@ -99,7 +126,8 @@ def lookup_as_of(values: DataFrame, probes: DataFrame, ttl_ms: int) -> DataFrame
         F.unix_micros("at").alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast(vals.schema["_val"].dataType).alias("_val"),
         F.col("probe_id").cast("long").alias("probe_id"), "at", "p")
-    w = (Window.partitionBy("key", "_slice").orderBy("_t", "_kind")
+    prb, vals = salt_hot_groups(prb, vals, ["key", "_slice"], cfg)
+    w = (Window.partitionBy("key", "_slice", "_salt").orderBy("_t", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = (vals.unionByName(prb)
              .withColumn("_last", F.last("_val", ignorenulls=True).over(w))
@@ -133,9 +161,10 @@ def running_count_as_of(event_ms: DataFrame, probes: DataFrame, slice_ms: int,
         .groupBy("_slice").agg(F.sum("_w").alias("_n"))
     prefix = per_slice.select(
         "_slice", (F.sum("_n").over(Window.orderBy("_slice")) - F.col("_n")).alias("_before"))
-    w = (Window.partitionBy("_slice").orderBy("_t", "_kind")
+    prb_salted, ev_salted = salt_hot_groups(prb, ev, ["_slice"], cfg)
+    w = (Window.partitionBy("_slice", "_salt").orderBy("_t", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = (ev.unionByName(prb).withColumn("_in", F.sum("_w").over(w))
+    within = (ev_salted.unionByName(prb_salted).withColumn("_in", F.sum("_w").over(w))
               .filter(F.col("_kind") == 1))
     return (join_small(within, prefix, "_slice", "left", cfg)
             .select("probe_id", "at",

@@ -104,7 +104,7 @@ def _grounded_prompts(spark: SparkSession, data_dir: str, scored: DataFrame,
                   else F.array().cast("array<string>")).alias("symbol"))
     probes = probes.withColumn("key", F.upper("symbol"))
     values = stt.collapse_per_milli(scored)
-    found = stt.lookup_as_of(values, probes, cfg.latest_ttl_seconds * 1000)
+    found = stt.lookup_as_of(values, probes, cfg.latest_ttl_seconds * 1000, cfg)
     board = (found.select(F.col("probe_id").alias("question_id"), F.col("p.symbol").alias("symbol"),
                           F.col("v.vwap").alias("vwap"), F.col("v.zscore").alias("zscore"))
              .groupBy("question_id").agg(rp.ordered_text(F.col("symbol"), rp.dashboard_line()).alias("body")))

@@ -61,7 +61,7 @@ def lookup_symbols(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig =
     probes = questions.select(F.col("question_id").alias("probe_id"),
                               F.upper("symbol").alias("key"), F.col("asked_at").alias("at"))
     values = stt.collapse_per_milli(scored_topic(spark, data_dir, cfg))
-    found = stt.lookup_as_of(values, probes, cfg.latest_ttl_seconds * 1000)
+    found = stt.lookup_as_of(values, probes, cfg.latest_ttl_seconds * 1000, cfg)
     return found.select(F.col("probe_id").alias("question_id"), F.col("key").alias("symbol"),
                         F.col("v.vwap").alias("vwap"), F.col("v.zscore").alias("zscore"),
                         F.lit("latest_state").alias("source"))
