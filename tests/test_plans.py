@@ -30,10 +30,17 @@ def test_plan_has_no_python_udf_or_cross_join(spark, sf0001, job):
     assert not [k for k in FORBIDDEN if k in plan], plan
 
 
-def test_scan_reads_only_needed_columns(spark, sf0001):
+def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        trades.score_trades_backfill(spark, sf0001).explain(mode="formatted")
-    plan = out.getvalue()
-    assert "ReadSchema: struct<msg_offset:bigint,msg_value:string>" in plan
-    assert "BroadcastHashJoin" in plan
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_scan_reads_only_needed_columns(spark, sf0001):
+    from tradewatch.config import SurveillanceConfig
+    direct = _plan(trades.score_trades_backfill(spark, sf0001, SurveillanceConfig(stage_decoded=False)))
+    assert "ReadSchema: struct<msg_offset:bigint,msg_value:string>" in direct
+    assert "BroadcastHashJoin" in direct
+    staged = _plan(trades.score_trades_backfill(spark, sf0001))
+    assert "BroadcastHashJoin" in staged and "msg_value" not in staged

@@ -32,6 +32,9 @@ class SurveillanceConfig:
     # As-of lookups: a (symbol, time slice) with more probes than this is
     # split over several tasks, each with a copy of the slice's values.
     probes_per_task: int = 200_000
+    # Write decoded trades once as a table before scoring, so statistics and
+    # the join back read typed columns instead of parsing the JSON twice.
+    stage_decoded: bool = True
     # Maximum length of a stored symbol.
     symbol_max_length: int = 20
 

@@ -11,7 +11,9 @@ Two physical strategies compute the same result:
 * ``join`` (whole-window backfills): aggregate with map-side partial
   aggregation, then join the statistics back.  The statistics table has one
   row per population, so it is broadcast when its counted size allows; a hot
-  symbol never funnels its trades into one task.
+  symbol never funnels its trades into one task.  The decoded trades are
+  first written once as a table (``stage_decoded``), so the aggregate and
+  the join read typed columns instead of parsing the JSON twice.
 * ``window`` (per-batch scoring): populations are bounded by the batch size,
   so window aggregates over the population avoid a second scan and a join.
 """
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from tradewatch.config import DEFAULT, SurveillanceConfig
 from tradewatch.functions.columns import (alert_type, is_anomalous, millis_to_ts, safe_ratio,
                                           severity, ts_text, window_start_ms, zscore)
-from tradewatch.operators.joins import join_small, number_in_order
+from tradewatch.operators.joins import join_small, materialize, number_in_order
 
 STAT_COLUMNS = ["vwap", "price_mean", "price_stddev", "volume_mean", "volume_stddev",
                 "total_volume", "trade_count"]
@@ -75,6 +77,8 @@ def attach_statistics(trades: DataFrame, scope: Sequence[str] = (), strategy: st
     """
     keys = [*scope, "symbol", "window_start_ms"]
     if strategy == "join":
+        if cfg.stage_decoded:
+            trades = materialize(trades)
         stats = window_statistics(trades, scope)
         return join_small(trades, stats, keys, "left", cfg)
     if strategy != "window":
