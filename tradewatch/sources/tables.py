@@ -6,10 +6,13 @@ query projects and a changed file layout fails loudly instead of drifting.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SCHEMAS: dict[str, str] = {
     "instruments": (
         "symbol string, base_asset string, quote_asset string, price_decimals int, "
@@ -45,8 +48,17 @@ def schema_of(name: str) -> str:
     return SCHEMAS[name]
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Times in the tables are UTC instants, and windows, dates and texts are
+    defined in UTC: run the session in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        log.warning("setting spark.sql.session.timeZone to UTC for surveillance jobs")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema (in a UTC session)."""
+    use_utc(spark)
     return spark.read.schema(schema_of(name)).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
