@@ -30,7 +30,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, "materialized")
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
