@@ -19,7 +19,7 @@ from tradewatch.operators.joins import materialize
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are too short, mostly repeated, or outliers among their peers."""
-    judged = outliers.judge_quality(docs).filter("kept").select("doc_id", "row_hash").distinct()
+    judged = outliers.judge_quality(docs).filter("kept")
     return keep_rows(docs, judged, copies=True)
 
 
