@@ -8,15 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm import exact_dedup, mixing, outliers, packing, sharding, simhash
-from tradewatch.llm.rows import text_bytes, word_count
+from tradewatch.llm import (exact_dedup, host_reputation, language_model, mixing, outliers, packing, secret_scan,
+                            sharding, simhash, toxicity)
+from tradewatch.llm.rows import id_bucket, text_bytes, word_count
 from tradewatch.operators.joins import materialize
 
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block"))
+TOXIC_FROM = 0.3
+BASE_SECRETS = ("assign", "access", "hex")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +66,42 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens."""
     return packing.pack_documents(read_corpus_table(spark, data_dir, "documents"), packing.default_tokenizer())
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page."""
+    return host_reputation.judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled ones; a quarter of the ids is held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    held_out = id_bucket("doc_id", 4) == 2
+    labelled = docs.filter(~held_out).select("doc_id", text_bytes().alias("text")).join(labels, "doc_id")
+    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the base kinds and where all spans are."""
+    found = secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_SECRETS]
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_SECRETS))
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = id_bucket("doc_id", 10) == 0
+    model = language_model.train(docs.filter(~held_out).select(text_bytes().alias("text")))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
