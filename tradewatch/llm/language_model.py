@@ -101,9 +101,27 @@ def seat_spelling(cells: np.ndarray, rng: np.random.Generator, previous: list[np
     return probabilities
 
 
-def _spelled(words: list[bytes], log_cells: np.ndarray) -> np.ndarray:
+class Spelling(NamedTuple):
+    """Log probabilities of characters; contexts that no word has had share the row of their parent."""
+
+    row_of: np.ndarray
+    log_rows: np.ndarray
+
+
+def compact_spelling(cells: np.ndarray, probabilities: list[np.ndarray]) -> Spelling:
+    """The longest contexts' probabilities without the rows that equal their parents'."""
+    parents = len(probabilities[-2])
+    seen = np.flatnonzero(cells.reshape(-1, 256).any(axis=1))
+    row_of = np.arange(CLASSES**ORDER, dtype=np.int32) % parents
+    row_of[seen] = parents + np.arange(len(seen))
+    rows = np.concatenate([probabilities[-2], probabilities[-1][seen]])
+    return Spelling(row_of, np.log(rows).astype(np.float32))
+
+
+def _spelled(words: list[bytes], spelling: Spelling) -> np.ndarray:
     cells, owner = spell(words)
-    return np.exp(np.bincount(owner, log_cells[cells], minlength=len(words)))
+    logs = spelling.log_rows[spelling.row_of[cells // 256], cells % 256]
+    return np.exp(np.bincount(owner, logs, minlength=len(words)))
 
 
 def common_words(texts: DataFrame) -> list[bytes]:
@@ -167,7 +185,7 @@ class Model(NamedTuple):
 
     A word's probability in a context is its ``own`` mass there plus the
     context's ``share`` of the word's ``probability`` without context.
-    ``new_mass`` and ``log_cells`` per kept sweep price unseen words.
+    ``new_mass`` and ``spellings`` per kept sweep price unseen words.
     """
 
     words: DataFrame
@@ -176,10 +194,10 @@ class Model(NamedTuple):
     tokens: int
     distinct: int
     new_mass: list[float]
-    log_cells: list[np.ndarray]
+    spellings: list[Spelling]
 
 
-def _sweep(words: DataFrame, log_cells: np.ndarray, open_mass: np.ndarray, new_mass: float, own_share: np.ndarray,
+def _sweep(words: DataFrame, spelling: Spelling, open_mass: np.ndarray, new_mass: float, own_share: np.ndarray,
            sweep: int, seed: int) -> DataFrame:
     """Seat all words anew, first in their contexts, then without.
 
@@ -187,7 +205,7 @@ def _sweep(words: DataFrame, log_cells: np.ndarray, open_mass: np.ndarray, new_m
     ``tables`` and ``spelled``.  ``own`` grows by the seated mass of each
     context times ``own_share``, which is 0 for sweeps that are not kept.
     """
-    shared = words.sparkSession.sparkContext.broadcast(log_cells)
+    shared = words.sparkSession.sparkContext.broadcast(spelling)
     names = ["word", "context", "n", "own", "average", "inner", "customers", "tables", "spelled"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,13 +278,13 @@ def train(texts: DataFrame, seed: int = 11) -> Model:
     seated = _per_context(words, "n")
     tokens, distinct = int(seated.sum()), words.count()
     rng = np.random.default_rng(seed)
-    log_cells = np.full(CLASSES**ORDER * 256, np.log(1 / 256), np.float32)
+    spelling = Spelling(np.zeros(CLASSES**ORDER, np.int32), np.full((1, 256), np.log(1 / 256), np.float32))
     open_mass = np.full(CONTEXTS, WORD_STRENGTH + WORD_DISCOUNT * distinct / CONTEXTS)
-    new_mass, spelling = WORD_STRENGTH + WORD_DISCOUNT * distinct, None
-    share, kept_mass, kept_cells = np.zeros(CONTEXTS), [], []
+    new_mass, characters = WORD_STRENGTH + WORD_DISCOUNT * distinct, None
+    share, kept_mass, kept_spellings = np.zeros(CONTEXTS), [], []
     for sweep in range(BURN_IN + SAMPLES):
         keep = float(sweep >= BURN_IN) / SAMPLES
-        words = _sweep(words, log_cells, open_mass, new_mass, keep / (WORD_STRENGTH + seated), sweep, seed)
+        words = _sweep(words, spelling, open_mass, new_mass, keep / (WORD_STRENGTH + seated), sweep, seed)
         inner = _per_context(words, "inner")
         tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
         open_mass, new_mass = WORD_STRENGTH + WORD_DISCOUNT * inner, WORD_STRENGTH + WORD_DISCOUNT * tables
@@ -276,13 +294,14 @@ def train(texts: DataFrame, seed: int = 11) -> Model:
         if keep:
             share += keep * open_mass / (WORD_STRENGTH + seated)
             kept_mass.append(keep * new_mass / (WORD_STRENGTH + float(inner.sum())))
-            kept_cells.append(log_cells)
+            kept_spellings.append(spelling)
         if sweep < BURN_IN + SAMPLES - 1:
-            spelling = seat_spelling(_count_cells(words), rng, spelling)
-            log_cells = np.log(spelling[-1]).ravel().astype(np.float32)
+            cells = _count_cells(words)
+            characters = seat_spelling(cells, rng, characters)
+            spelling = compact_spelling(cells, characters)
     words = words.select("word", F.aggregate("n", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"), "context", "own",
                          F.col("average").alias("probability"))
-    return Model(words, common, share, tokens, distinct, kept_mass, kept_cells)
+    return Model(words, common, share, tokens, distinct, kept_mass, kept_spellings)
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -307,7 +326,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     base_log = np.log10(frequent["n"].to_numpy() + 0.1) - floor
     common = {w: i for i, w in enumerate(model.common)}
     shared = docs.sparkSession.sparkContext.broadcast(
-        (index, base_log, np.log10(model_log).astype(np.float32), common, model.share, model.new_mass, model.log_cells))
+        (index, base_log, np.log10(model_log).astype(np.float32), common, model.share, model.new_mass, model.spellings))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, base_logs, model_logs, contexts, share, masses, cells = shared.value
