@@ -37,7 +37,6 @@ CONTEXTS = 32  # the last of them: no common word yet
 COMMON_SHARE = 0.001
 FREQUENT_WORDS = 1 << 17  # kept in every task; all other words are looked up by a join
 TASK_WORDS = 400_000
-KEYS_AT_ONCE = 1_000_000
 
 
 def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -201,12 +200,15 @@ def _sweep(words: DataFrame, spelling: Spelling, open_mass: np.ndarray, new_mass
            sweep: int, seed: int) -> DataFrame:
     """Seat all words anew, first in their contexts, then without.
 
-    Replaces ``inner`` (tables per context), ``customers`` (their sum),
-    ``tables`` and ``spelled``.  ``own`` grows by the seated mass of each
-    context times ``own_share``, which is 0 for sweeps that are not kept.
+    Replaces ``customers`` (tables over all contexts), ``tables`` and
+    ``spelled``.  ``own`` grows by the seated mass of each context times
+    ``own_share``, which is 0 for sweeps that are not kept.  What other
+    restaurants need to know leaves with the first row of every batch: tables
+    per context (``inner``), and customers of the longest spelling contexts
+    (``cell``, ``many``).
     """
     shared = words.sparkSession.sparkContext.broadcast(spelling)
-    names = ["word", "context", "n", "own", "average", "inner", "customers", "tables", "spelled"]
+    names = ["word", "context", "n", "own", "average", "customers", "tables", "spelled", "inner", "cell", "many"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,49 +225,35 @@ def _sweep(words: DataFrame, spelling: Spelling, open_mass: np.ndarray, new_mass
             customers = np.bincount(word, inner, minlength=len(sizes)).astype(np.int64)
             tables = seat(customers, new_mass * spelled, WORD_DISCOUNT, rng)
             own = own + (n - WORD_DISCOUNT * inner) * own_share[context]
+            cells, owner = spell(spellings)
+            cells, at = np.unique(cells, return_inverse=True)
+            many = np.bincount(at, tables[owner]).astype(np.int64)
             ends = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (context, n, own, inner)]
+            lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (context, n, own)]
+            rest = [None] * (len(sizes) - 1)
+            sums = np.bincount(context, inner, minlength=CONTEXTS).astype(np.int64)
+            once = [pa.array([v.tolist(), *rest], pa.list_(pa.int64())) for v in (sums, cells, many)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *lists[:3], batch.column(4), lists[3], *map(pa.array, (customers, tables, spelled))],
-                names=names)
+                [batch.column(0), *lists, batch.column(4), *map(pa.array, (customers, tables, spelled)), *once], names=names)
 
     return materialize(words.select("word", "context", "n", "own", "average", "probability").mapInArrow(run, (
-        "word binary, context array<int>, n array<bigint>, own array<double>, average double, inner array<bigint>, "
-        "customers bigint, tables bigint, spelled double")))
+        "word binary, context array<int>, n array<bigint>, own array<double>, average double, customers bigint, "
+        "tables bigint, spelled double, inner array<bigint>, cell array<bigint>, many array<bigint>")))
 
 
 def _count_cells(words: DataFrame) -> np.ndarray:
-    """Customers of the longest contexts: one per table of each word.  Bounded by the number of cells."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            cells, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([t for _, t in held])).astype(np.int64)
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
-
-        for batch in batches:
-            if len(batch):
-                cells, owner = spell(batch.column(0).to_pylist())
-                held.append((cells, batch.column(1).to_numpy()[owner]))
-                if sum(len(c) for c, _ in held) > KEYS_AT_ONCE:
-                    yield flush()
-        if held:
-            yield flush()
-
-    counts = (words.select("word", "tables").mapInArrow(run, "cell bigint, n bigint")
-              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    """Customers of the longest spelling contexts after a sweep.  Bounded by the number of cells."""
+    pairs = words.filter("cell IS NOT NULL").select(F.explode(F.arrays_zip("cell", "many")).alias("p")).select("p.*")
+    counts = pairs.groupBy("cell").agg(F.sum("many").alias("many")).toArrow()
     cells = np.zeros(CLASSES**ORDER * 256, np.int64)
-    cells[counts["cell"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    cells[counts["cell"].to_numpy()] = counts["many"].to_numpy()
     return cells
 
 
-def _per_context(words: DataFrame, column: str) -> np.ndarray:
-    pairs = words.select(F.explode(F.arrays_zip("context", column)).alias("p")).select("p.*")
+def _per_context(pairs: DataFrame) -> np.ndarray:
+    """Sums of ``pairs (context, value)``."""
     totals = np.zeros(CONTEXTS)
-    for r in pairs.groupBy("context").agg(F.sum(column).alias("total")).collect():
+    for r in pairs.groupBy("context").agg(F.sum("value").alias("total")).collect():
         totals[r["context"]] = r["total"]
     return totals
 
@@ -275,7 +263,7 @@ def train(texts: DataFrame, seed: int = 11) -> Model:
     common = common_words(texts)
     words = materialize(count_words(texts, common)).withColumns({
         "own": F.transform("n", lambda _: F.lit(0.0)), "average": F.lit(0.0), "probability": F.lit(0.0)})
-    seated = _per_context(words, "n")
+    seated = _per_context(words.select(F.explode(F.arrays_zip("context", F.col("n").alias("value"))).alias("p")).select("p.*"))
     tokens, distinct = int(seated.sum()), words.count()
     rng = np.random.default_rng(seed)
     spelling = Spelling(np.zeros(CLASSES**ORDER, np.int32), np.full((1, 256), np.log(1 / 256), np.float32))
@@ -285,7 +273,7 @@ def train(texts: DataFrame, seed: int = 11) -> Model:
     for sweep in range(BURN_IN + SAMPLES):
         keep = float(sweep >= BURN_IN) / SAMPLES
         words = _sweep(words, spelling, open_mass, new_mass, keep / (WORD_STRENGTH + seated), sweep, seed)
-        inner = _per_context(words, "inner")
+        inner = _per_context(words.filter("inner IS NOT NULL").select(F.posexplode("inner").alias("context", "value")))
         tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
         open_mass, new_mass = WORD_STRENGTH + WORD_DISCOUNT * inner, WORD_STRENGTH + WORD_DISCOUNT * tables
         predictive = (F.col("customers") - WORD_DISCOUNT * F.col("tables") + new_mass * F.col("spelled")) / (
