@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from tradewatch.operators.decode import decode_trade_messages
+from tradewatch.operators.scoring import score_trades
 
 TOPIC = "msg_offset bigint, msg_time timestamp, msg_value string"
 
@@ -31,3 +32,17 @@ def test_decode_edge_cases(spark):
     for k in (3, 4, 5, 6):
         r = got[k]
         assert r.symbol is None and r.trade_id is None and r.trade_time_ms is None and r.trade_time is None
+
+
+def test_only_whole_json_with_typed_values(spark):
+    good = '{"symbol": "X", "price": 2.5, "quantity": NaN, "trade_time_ms": 5}'
+    values = [good, good + " x", good + "}", good.replace('"', "'"), good.replace("2.5", '"NaN"'),
+              good.replace("5}", "9223372036854775807}")]
+    topic = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)],
+                                  "msg_offset bigint, msg_time timestamp, msg_value string")
+    rows = {r.msg_offset: r for r in decode_trade_messages(topic).collect()}
+    assert rows[0].price == 2.5 and rows[0].quantity != rows[0].quantity
+    assert all(rows[i].symbol is None for i in (1, 2, 3))
+    assert rows[4].symbol == "X" and rows[4].price is None
+    assert rows[5].trade_time_ms == 9223372036854775807 and rows[5].trade_time is None
+    assert score_trades(decode_trade_messages(topic)).filter("msg_offset = 5").first().window_end is None

@@ -41,10 +41,10 @@ def brute_force(rows, gap):
     shaped = [r for r in rows if r[3] is not None and r[4] == r[4]]
     for r in shaped:
         prev = [p for p in shaped if p[0] == r[0] and p[4] == r[4] and p[5] == r[5]
-                and (p[3], p[1]) < (r[3], r[1])]
+                and p[6] != r[6] and (p[3], p[1]) < (r[3], r[1])]
         if prev:
             p = max(prev, key=lambda x: (x[3], x[1]))
-            if p[6] != r[6] and r[3] - p[3] <= gap:
+            if r[3] - p[3] <= gap:
                 found.add((r[1], "round_trip"))
     return found
 

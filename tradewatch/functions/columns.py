@@ -21,11 +21,17 @@ def col(c: str | Column) -> Column:
 def window_start_ms(ms: str | Column, window_ms: int) -> Column:
     """Start of the epoch-aligned window holding ``ms`` (floor, also below 0)."""
     m = col(ms)
-    return m - F.pmod(m, F.lit(window_ms))
+    return F.try_subtract(m, F.pmod(m, F.lit(window_ms)))
+
+
+#: Epoch milliseconds of the first and last instant in years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def millis_to_ts(ms: str | Column) -> Column:
-    return F.timestamp_millis(col(ms))
+    """The instant, or NULL outside years 1 to 9999: one absurd time must not stop a job."""
+    m = col(ms)
+    return F.timestamp_millis(F.when(m.between(FIRST_MS, LAST_MS), m))
 
 
 def ts_text(ts: str | Column) -> Column:
@@ -37,7 +43,7 @@ def iso_from_millis(ms: str | Column) -> Column:
     """UTC ISO-8601 text with '+00:00'; six fraction digits, none on a whole second."""
     m = col(ms)
     frac = F.pmod(m, F.lit(1000))
-    base = F.date_format(F.timestamp_millis(m), "yyyy-MM-dd'T'HH:mm:ss")
+    base = F.date_format(millis_to_ts(m), "yyyy-MM-dd'T'HH:mm:ss")
     return F.when(m.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(base,
                  F.when(frac == 0, F.lit("")).otherwise(
@@ -54,6 +60,21 @@ def hours_between(later: str | Column, earlier: str | Column) -> Column:
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(3_600_000_000.0)
 
 
+# ---------------------------------------------------------------- json ----
+
+def is_one_json_value(text: str | Column) -> Column:
+    """Whether a text is one JSON value with nothing after it; bare NaN counts as a number.
+
+    JSON readers stop after the first value.  Inside an array, anything that
+    follows it breaks the array or makes a second element.
+    """
+    t = col(text)
+    plain = F.when(t.contains("NaN"), F.regexp_replace(t, r"([:,\[]\s*)NaN\b", "$10")).otherwise(t)
+    wrapped = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1
+    closed_early = t.contains("]") & F.try_parse_json(F.concat(F.lit('{"v":'), plain, F.lit("}"))).isNull()
+    return F.coalesce(wrapped & ~closed_early, F.lit(False))
+
+
 # ---------------------------------------------------------------- math ----
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

@@ -48,7 +48,7 @@ def compliance_summary(alerts: DataFrame, newest: int = 1000) -> DataFrame:
         F.count_if(st == "STR_FILED").alias("str_filed"))
 
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def alert_violation(cfg: SurveillanceConfig = DEFAULT) -> Column:

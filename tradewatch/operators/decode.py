@@ -8,10 +8,10 @@ as the double NaN.  Repeated messages stay separate rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.functions.columns import millis_to_ts
+from tradewatch.functions.columns import is_one_json_value, millis_to_ts
 
 TRADE_MESSAGE_SCHEMA = (
     "event_type string, symbol string, trade_id bigint, price double, quantity double, "
@@ -31,7 +31,16 @@ DECODED_COLUMNS = [
     "ingested_at",
 ]
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
+NUMBER_FIELDS = ("price", "quantity", "notional_value")
+
+
+def _given_as_text(name: str) -> Column:
+    """Whether a field's value is a quoted NaN or infinity."""
+    value = F.col("msg_value")
+    return (value.contains('NaN"') | value.contains('Infinity"') | value.contains('INF"')) & value.rlike(f'"{name}"\\s*:\\s*"')
 
 
 ORDER_ID_FIELDS = "buyer_order_id bigint, seller_order_id bigint"
@@ -48,7 +57,8 @@ def decode_trade_messages(topic: DataFrame, keep: tuple[str, ...] = (),
     schema = _PARSE_SCHEMA + (", " + ORDER_ID_FIELDS if with_order_ids else "")
     parsed = topic.select(
         "msg_offset", "msg_time", *keep,
-        F.from_json("msg_value", schema, _JSON_OPTIONS).alias("m"))
+        F.when(is_one_json_value("msg_value"), F.from_json("msg_value", schema, _JSON_OPTIONS)).alias("m"),
+        *[_given_as_text(c).alias(f"_{c}_text") for c in NUMBER_FIELDS])
 
     def field(c: str):
         if c == "trade_time":
@@ -56,6 +66,9 @@ def decode_trade_messages(topic: DataFrame, keep: tuple[str, ...] = (),
         if c in TEXT_FIELDS:
             v = F.col(f"m.{c}")
             return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string")).alias(c)
+        if c in NUMBER_FIELDS:  # "NaN" in quotes is a text, though the reader takes it for a number
+            odd = F.isnan(f"m.{c}") | (F.abs(f"m.{c}") == float("inf"))
+            return F.when(~F.coalesce(odd & F.col(f"_{c}_text"), F.lit(False)), F.col(f"m.{c}")).alias(c)
         return F.col(f"m.{c}").alias(c)
     fields = [field(c) for c in DECODED_COLUMNS[2:]]
     orders = [F.col("m.buyer_order_id").alias("buyer_order_id"),

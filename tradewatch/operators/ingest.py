@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
-from tradewatch.functions.columns import iso_from_millis, iso_now_text
+from tradewatch.functions.columns import is_one_json_value, iso_from_millis, iso_now_text
 from tradewatch.operators.joins import join_small
+from tradewatch.sources.tables import accept_repeated_keys
 
 REQUIRED_KEYS = ("s", "t", "p", "q", "T", "m")
 TRADE_COLUMNS = ["event_type", "symbol", "trade_id", "price", "quantity", "notional_value",
@@ -107,11 +108,12 @@ def classify_frames(frames: DataFrame, ingested_at: Column | None = None) -> Dat
 
     ``ingested_at`` defaults to the processing time of the job, as ISO text.
     """
+    accept_repeated_keys(frames.sparkSession)
     payload = F.col("payload")
     dropped = F.coalesce((F.col("frame_kind") == "binary") | payload.isNull()
                          | (F.char_length(F.regexp_replace(payload, r"(?U)\s", "")) <= 1), F.lit(False))
     stamp = ingested_at if ingested_at is not None else iso_now_text(F.current_timestamp())
-    result = F.when(~dropped, _frame_result(F.try_parse_json(payload), stamp))
+    result = F.when(~dropped, _frame_result(F.when(is_one_json_value(payload), F.try_parse_json(payload)), stamp))
     return (frames.withColumn("r", result)
             .withColumn("outcome", F.coalesce(F.col("r.outcome"), F.lit("dropped"))))
 

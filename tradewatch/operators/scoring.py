@@ -109,7 +109,7 @@ def score(trades_with_stats: DataFrame, cfg: SurveillanceConfig = DEFAULT,
             .withColumn("severity", severity("price_zscore", cfg))
             .withColumn("alert_type", alert_type("price_zscore", cfg))
             .withColumn("window_start", ts_text(millis_to_ts("window_start_ms")))
-            .withColumn("window_end", ts_text(millis_to_ts(F.col("window_start_ms") + cfg.window_ms)))
+            .withColumn("window_end", ts_text(millis_to_ts(F.try_add("window_start_ms", F.lit(cfg.window_ms)))))
             .withColumn("computed_at", F.lit(stamp or run_stamp())))
 
 

@@ -68,7 +68,10 @@ def wash_trade_candidates(trades: DataFrame, max_gap_ms: int = 5_000,
                            F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own)))
                            .alias("_slice"))
     w = Window.partitionBy("symbol", "price", "quantity", "_slice").orderBy("trade_time_ms", "trade_id")
-    prev = F.lag(F.struct("trade_id", "trade_time_ms", "is_buyer_maker"), 1).over(w)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    trade, maker_buys = F.struct("trade_id", "trade_time_ms", "is_buyer_maker"), F.col("is_buyer_maker")
+    prev = F.when(maker_buys, F.last(F.when(~maker_buys, trade), ignorenulls=True).over(before)).otherwise(
+        F.last(F.when(maker_buys, trade), ignorenulls=True).over(before))
     paired = (sliced.withColumn("_prev", prev)
               .filter((F.col("_slice") == F.col("_own")) & F.col("_prev").isNotNull()
                       & (F.col("_prev.is_buyer_maker") != F.col("is_buyer_maker"))

@@ -157,3 +157,21 @@ def ingest_latency_percentiles(decoded: DataFrame, accuracy: int = 10_000) -> Da
             .agg(F.count(F.lit(1)).alias("records"), qs.alias("q"))
             .select("symbol", "records", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
                     F.col("q")[2].alias("p99_ms")))
+
+
+def missing_ranges(known: DataFrame, ids_per_slice: int = 1_000_000) -> DataFrame:
+    """Unbroken runs of unknown ids between known ``(symbol, trade_id)`` rows.
+
+    Ids are compared within slices, and slices by their first and last id, so
+    the busiest symbol is spread over many tasks.
+    """
+    ids = (known.filter(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
+           .select(F.upper("symbol").alias("symbol"), "trade_id").distinct()
+           .withColumn("_slice", F.floor(F.col("trade_id") / F.lit(ids_per_slice))))
+    before = F.lag("trade_id").over(Window.partitionBy("symbol", "_slice").orderBy("trade_id"))
+    within = ids.select("symbol", before.alias("low"), F.col("trade_id").alias("high"))
+    edges = ids.groupBy("symbol", "_slice").agg(F.min("trade_id").alias("high"), F.max("trade_id").alias("last"))
+    between = edges.select("symbol", F.lag("last").over(Window.partitionBy("symbol").orderBy("_slice")).alias("low"), "high")
+    return within.unionByName(between).filter(F.col("high") - F.col("low") > 1).select(
+        "symbol", (F.col("low") + 1).alias("first_missing"), (F.col("high") - 1).alias("last_missing"),
+        (F.col("high") - F.col("low") - 1).alias("missing"))

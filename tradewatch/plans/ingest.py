@@ -11,6 +11,7 @@ from tradewatch.config import DEFAULT, SurveillanceConfig
 from tradewatch.operators import ingest as ig
 from tradewatch.operators.joins import join_small
 from tradewatch.session import new_run_dir
+from tradewatch.operators.joins import join_small
 from tradewatch.sources import sinks
 from tradewatch.sources.tables import read_table
 
@@ -34,20 +35,23 @@ def ingest_frames(frames: DataFrame, watched: DataFrame, out_dir: str,
     spark = frames.sparkSession
     staged = f"{out_dir}/classified/{uuid.uuid4().hex}"
     classified = ig.classify_frames(frames).filter(F.col("outcome") != "dropped")
+    # Accepted trades of unwatched symbols go no further than this.
+    keys = watched.select(F.upper("symbol").alias("_w"), F.lit(True).alias("_watched")).distinct()
+    classified = join_small(classified.withColumn("_w", F.upper("r.symbol")), keys, "_w", "left", cfg,
+                            materialize_small=False)
+    classified = classified.filter(F.col("_watched") | (F.col("outcome") != "accepted"))
     to_write = classified.select("frame_id", "received_at",
                                  F.when(F.col("outcome") != "accepted", F.col("payload")).alias("payload"),
                                  "r", "outcome")
     to_write.write.mode("errorifexists").partitionBy("outcome").parquet(staged)
     # Read with the written schema: a run with no parsed frames leaves no files.
     parsed = spark.read.schema(to_write.schema).parquet(staged)
-    accepted = ig.normalize_trades(parsed.filter(F.col("outcome") == "accepted"))
-    trades = ig.watched_only(accepted, watched, cfg).select(*INGEST_COLUMNS)
+    trades = ig.normalize_trades(parsed.filter(F.col("outcome") == "accepted")).select(*INGEST_COLUMNS)
     sinks.append_table(trades, f"{out_dir}/trades")
     rejects = parsed.filter(F.col("outcome").isin(*ig.REJECT_REASONS)) \
         .select("frame_id", "received_at", "payload", F.col("outcome").alias("reject_reason"))
     sinks.append_table(rejects, f"{out_dir}/quarantine")
-    written = frames.sparkSession.read.parquet(f"{out_dir}/trades")
-    sinks.publish_messages(ig.trade_messages(written), f"{out_dir}/messages", value="msg_value",
+    sinks.publish_messages(ig.trade_messages(trades), f"{out_dir}/messages", value="msg_value",
                            key="msg_key", order=["trade_time_ms", "trade_id"], extra=["frame_id"])
 
 

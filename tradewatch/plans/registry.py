@@ -19,7 +19,8 @@ def jobs() -> dict[str, Job]:
                  "duplicate_trade_messages", "late_trade_report", "check_notional_values", "daily_vwap",
                  "rolling_vwap", "busiest_windows", "anomaly_rate_by_symbol_hour",
                  "ingest_latency_percentiles"],
-        surveillance: ["wash_trade_candidates", "learned_anomaly_score"],
+        surveillance: ["wash_trade_candidates", "learned_anomaly_score", "missing_trade_ranges",
+                       "resolve_account_parties"],
         signals: ["publish_signal_messages", "store_anomaly_signals", "recent_signals", "derive_aml_alerts",
                   "archive_raw_trades"],
         state: ["latest_signal_per_symbol", "latest_state_ttl", "active_alert_count", "risk_dashboard",

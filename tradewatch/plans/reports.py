@@ -82,10 +82,8 @@ def _analyst_context(spark: SparkSession, data_dir: str, as_of, scored: DataFram
 
 
 def watchlist(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> list[str]:
-    """Watched symbols as a list, after checking the list is small."""
+    """Watched symbols as a list: every prompt names each of them."""
     watched = read_table(spark, data_dir, "instruments").filter(F.col("watched")).select("symbol")
-    if watched.count() > cfg.broadcast_row_limit:
-        raise ValueError("watchlist is too large to expand per question")
     return [r[0] for r in watched.collect()]
 
 

@@ -40,6 +40,8 @@ SCHEMAS: dict[str, str] = {
     "model_responses": (
         "question_id bigint, answer string, model string, input_tokens int, "
         "output_tokens int, error string"),
+    "order_accounts": "order_id bigint, account_id bigint",
+    "account_wallets": "account_id bigint, wallet string, linked_at timestamp",
 }
 
 
@@ -56,6 +58,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """A JSON object may repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema (in a UTC session)."""
     use_utc(spark)

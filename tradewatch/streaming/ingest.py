@@ -35,7 +35,7 @@ def ingest_handler(watched: DataFrame, out: str, cfg: SurveillanceConfig = DEFAU
         try:
             accepted = ig.normalize_trades(classified.filter(F.col("outcome") == "accepted"))
             trades = (accepted.withColumn("_w", F.upper("symbol"))
-                      .join(F.broadcast(keys), "_w", "left_semi").select(*INGEST_COLUMNS))
+                      .join(keys, "_w", "left_semi").select(*INGEST_COLUMNS))
             sinks.write_batch_partition(trades, f"{out}/trades", batch_id)
             rejects = classified.filter(F.col("outcome").isin(*ig.REJECT_REASONS)).select(
                 "frame_id", "received_at", "payload", F.col("outcome").alias("reject_reason"))
