@@ -29,7 +29,7 @@ def materialize(df: DataFrame) -> DataFrame:
     once for the action and once to write the files.)
     """
     path = new_run_dir(df.sparkSession, "materialized")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
