@@ -76,8 +76,7 @@ def test_seating_and_spelling():
 
 
 def test_context_is_the_nearest_common_word():
-    common = {b"the": 0, b"und": 1}
-    assert contexts_of([b"x", b"the", b"y", b"z", b"und", END], common).tolist() == [31, 31, 0, 0, 0, 1]
+    assert contexts_of(np.array([-1, 0, -1, -1, 1, -1])).tolist() == [31, 31, 0, 0, 0, 1]
 
 
 def test_nothing_to_learn_from(spark):

@@ -146,10 +146,13 @@ def common_words(texts: DataFrame) -> list[bytes]:
     return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(CONTEXTS - 1).collect()]
 
 
-def contexts_of(words: list[bytes], common: dict[bytes, int]) -> np.ndarray:
-    """Context of each word: the nearest common word before it, or the last context."""
-    own = np.array([CONTEXTS - 1, *[common.get(w, -1) for w in words[:-1]]])
-    return own[np.maximum.accumulate(np.where(own >= 0, np.arange(len(own)), 0))]
+def contexts_of(common: np.ndarray) -> np.ndarray:
+    """Context of each word: the nearest common word before it, or the last context.
+
+    ``common`` holds every word's number among the common words, or -1.
+    """
+    before = np.r_[CONTEXTS - 1, common[:-1]]
+    return before[np.maximum.accumulate(np.where(before >= 0, np.arange(len(before)), 0))]
 
 
 def count_words(texts: DataFrame, common: list[bytes]) -> DataFrame:
@@ -168,7 +171,8 @@ def count_words(texts: DataFrame, common: list[bytes]) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 words = [*text.as_py().translate(LOWER_BYTES).split(), END]
-                counts.update(zip(words, contexts_of(words, index).tolist(), strict=True))
+                contexts = contexts_of(np.array([index.get(w, -1) for w in words]))
+                counts.update(zip(words, contexts.tolist(), strict=True))
                 if len(counts) > TASK_WORDS:
                     yield flush()
         yield flush()
@@ -292,6 +296,18 @@ def train(texts: DataFrame, seed: int = 11) -> Model:
     return Model(words, common, share, tokens, distinct, kept_mass, kept_spellings)
 
 
+def _split_by_frequency(words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The most frequent words, ``FREQUENT_WORDS`` at most, and the others; cut between sixteenths of powers of two."""
+    size = F.floor(F.log2("n") * 16)
+    left, cut = FREQUENT_WORDS, float("inf")
+    for r in sorted(words.groupBy(size.alias("size")).count().collect(), reverse=True):
+        left -= r["count"]
+        if left < 0:
+            break
+        cut = r["size"]
+    return words.filter(size >= cut), words.filter(size < cut)
+
+
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
@@ -304,7 +320,8 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     def base(n: Column) -> Column:
         return F.log10(n + 0.1) - F.lit(float(floor))
 
-    frequent = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().combine_chunks()
+    often, seldom = _split_by_frequency(model.words)
+    frequent = often.toArrow().combine_chunks()
     index = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
     model_log = np.outer(frequent["probability"].to_numpy(), model.share)
     if index:
@@ -312,18 +329,21 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
         word = np.repeat(np.arange(len(index)), contexts.value_lengths().to_numpy())
         model_log[word, contexts.flatten().to_numpy()] += own.flatten().to_numpy()
     base_log = np.log10(frequent["n"].to_numpy() + 0.1) - floor
-    common = {w: i for i, w in enumerate(model.common)}
+    common = np.full(len(index) + 1, -1)  # its last item answers for words not in the index
+    for i, word in enumerate(model.common):
+        common[index.get(word, -1)] = i if word in index else -1
     shared = docs.sparkSession.sparkContext.broadcast(
         (index, base_log, np.log10(model_log).astype(np.float32), common, model.share, model.new_mass, model.spellings))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, base_logs, model_logs, contexts, share, masses, cells = shared.value
+        known, base_logs, model_logs, common_at, share, masses, cells = shared.value
         row = task_base()
         for batch in batches:
             columns, rare, places = [], [], []
             for text in batch.column(1):
                 words = [*text.as_py().translate(LOWER_BYTES).split(), END]
-                at, context = np.array([known.get(w, -1) for w in words]), contexts_of(words, contexts)
+                at = np.array([known.get(w, -1) for w in words])
+                context = contexts_of(common_at[at])
                 seen, new = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
                 columns.append((row, len(words), len(seen), float(base_logs[at[seen]].sum()),
                                 float(model_logs[at[seen], context[seen]].sum(dtype=float))))
@@ -349,7 +369,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     own_mass = F.get("own", F.array_position("context", F.col("place")).cast("int") - 1)
     probability = F.coalesce(own_mass, F.lit(0.0)) + F.get(shares, "place") * F.col("probability")
     rest = (parts.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
-            .join(model.words, "word", "left").groupBy("row")
+            .join(seldom, "word", "left").groupBy("row")
             .agg(F.count("n").alias("known"), F.sum(base(F.coalesce("n", F.lit(0)))).alias("rare_base"),
                  F.sum(F.log10(F.coalesce(probability, "fresh"))).alias("rare_model")))
     zero = F.lit(0)
