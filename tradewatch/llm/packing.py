@@ -8,6 +8,7 @@ planned slot of its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,11 +28,26 @@ from tradewatch.operators.numbering import look_up_ranges, number_rows
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: How the byte-level vocabulary splits a text before merging; merges never cross a split.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = regex.compile(SPLIT_PATTERN)
 SPECIAL = "<|endoftext|>"
 REMEMBERED = 400_000
 
 
+def word_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """The same vocabulary for single words, which this encoder merges several times faster.
+
+    The file writes each byte as a character: printable ones as themselves, the
+    others as characters from 256 on.  Merges come in the order of their ids.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token != SPECIAL}
+    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
@@ -40,11 +57,15 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._words = word_encoder(tokenizer_json)
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word_ids(self, word: str) -> bytes:
+        return np.array(self._words.encode_ordinary(word), "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         if SPECIAL in text:
             return self._ids(text)
@@ -57,7 +78,7 @@ class Encoder:
                 known.clear()
             for p in parts:
                 if p not in known:
-                    known[p] = self._ids(p)
+                    known[p] = self._word_ids(p)
             return b"".join([known[p] for p in parts])
 
 
