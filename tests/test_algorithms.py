@@ -26,16 +26,25 @@ def test_number_in_order_matches_sort(spark):
     assert got == expected
 
 
-def test_rolling_vwap_independent_of_slice_width(spark, sf001):
-    decoded = decoded_topic(spark, sf001)
-    narrow = ta.rolling_vwap(decoded, SurveillanceConfig(time_slice_ms=30_000))
-    wide = ta.rolling_vwap(decoded, SurveillanceConfig(time_slice_ms=3_600_000))
-    a = {r.msg_offset: (r.rolling_vwap, r.rolling_count) for r in narrow.collect()}
-    b = {r.msg_offset: (r.rolling_vwap, r.rolling_count) for r in wide.collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k][1] == b[k][1]
-        assert (a[k][0] is None and b[k][0] is None) or math.isclose(a[k][0], b[k][0], rel_tol=1e-9)
+def test_rolling_vwap_matches_brute_force(spark):
+    rng = random.Random(5)
+    nan = float("nan")
+    # Made-up trades, many on window edges and on shared milliseconds; one quantity is NaN, some sum to 0.
+    times = [30_000 * rng.randint(-1, 3) + rng.choice([0, 1, 29_999, rng.randint(0, 29_999)]) for _ in range(300)]
+    rows = [(i, rng.choice("AB"), i, ms, rng.uniform(1, 9), rng.choice([0.0, 1.5, 2.0])) for i, ms in enumerate(times)]
+    rows += [(900, "A", 900, 45_000, 5.0, nan), (901, "C", 901, 7, 5.0, 0.0), (902, "C", 902, 2**63 - 1, 5.0, 1.0)]
+    df = spark.createDataFrame(rows, "msg_offset long, symbol string, trade_id long, trade_time_ms long, price double, quantity double")
+    got = {r.msg_offset: r for r in ta.rolling_vwap(df).collect()}
+    assert len(got) == len(rows)
+    for offset, symbol, _, at, _, _ in rows:
+        peers = [r for r in rows if r[1] == symbol and at - 30_000 < r[3] <= at]
+        volume = sum(r[5] for r in peers)
+        assert got[offset].rolling_count == len(peers)
+        if volume == 0:
+            assert got[offset].rolling_vwap is None
+        else:
+            want = sum(r[4] * r[5] for r in peers) / volume
+            assert math.isclose(got[offset].rolling_vwap, want, rel_tol=1e-9) or (want != want and math.isnan(got[offset].rolling_vwap))
 
 
 def test_latency_percentiles_within_one_percent(spark, sf001):

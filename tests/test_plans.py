@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+from pathlib import Path
 
 import pytest
 
 from tradewatch.plans import compliance, ingest, signals, state, surveillance, trades
+from tradewatch.session import shared_root
 
 JOBS = [
     trades.score_trades_backfill, trades.score_trades_per_batch, trades.window_statistics,
@@ -38,9 +40,16 @@ def _plan(df) -> str:
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
-    from tradewatch.config import SurveillanceConfig
-    direct = _plan(trades.score_trades_backfill(spark, sf0001, SurveillanceConfig(stage_decoded=False)))
-    assert "ReadSchema: struct<msg_offset:bigint,msg_value:string>" in direct
-    assert "BroadcastHashJoin" in direct
-    staged = _plan(trades.score_trades_backfill(spark, sf0001))
-    assert "BroadcastHashJoin" in staged and "msg_value" not in staged
+    scored = _plan(trades.score_trades_backfill(spark, sf0001))
+    assert "ReadSchema: struct<msg_offset:bigint,msg_value:string>" in scored
+
+
+def test_scoring_leaves_no_files_behind(spark, sf001):
+    shared = Path(shared_root(spark).removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in shared.rglob("*.parquet"))
+
+    before = stored()
+    assert state.active_alert_count(spark, sf001).first()[0] > 0
+    assert stored() == before

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-import shutil
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from tradewatch.plans import signals, state, streams, trades
+from tradewatch.operators.store import ARCHIVE_SCHEMA
+from tradewatch.plans import compliance, ingest, signals, state, streams, trades
+from tradewatch.sources import sinks
+from tradewatch.sources.tables import read_table, schema_of
+from tradewatch.streaming import ingest as sing
+from tradewatch.streaming import scoring as ss
 
 COLS = ["msg_offset", "symbol", "trade_id", "price", "quantity", "vwap", "price_zscore",
         "volume_zscore", "is_anomalous", "severity", "alert_type", "window_start", "batch_id"]
@@ -58,7 +64,8 @@ def test_latest_state_stream_matches_batch_view(spark, sf001, tmp_path):
     per_batch = trades.scored_per_batch(spark, sf001)
     from tradewatch.operators.state import latest_per_symbol
     want = latest_per_symbol(per_batch)
-    assert got.count() == want.count()
+    columns = ["symbol", "vwap", "zscore", "is_anomalous", "updated_at"]
+    assert sorted(map(repr, got.select(*columns).collect())) == sorted(map(repr, want.select(*columns).collect()))
     active = got.select("active_alerts").distinct().collect()
     assert len(active) == 1 and active[0][0] == per_batch.filter("is_anomalous").count()
 
@@ -80,15 +87,96 @@ def test_archive_stream_equals_batch_merge(spark, sf001, tmp_path):
     assert sorted(batch.select(*key).collect()) == sorted(stream.select(*key).collect())
 
 
-def test_alert_rerun_creates_no_second_alert(spark, sf001, tmp_path):
-    store = str(tmp_path / "alerts")
-    first = signals.derive_aml_alerts(spark, sf001, store_dir=store).count()
-    second = signals.derive_aml_alerts(spark, sf001, store_dir=store).count()
-    assert first > 0 and second == 0
+RERUN_JOBS = [
+    (signals.publish_signal_messages, "out_dir"), (signals.store_anomaly_signals, "out_dir"),
+    (signals.derive_aml_alerts, "store_dir"), (signals.archive_raw_trades, "store_dir"),
+    (compliance.append_audit_events, "out_dir"), (compliance.validate_aml_alerts, "out_dir"),
+    (compliance.audit_alert_queries, "out_dir"), (compliance.audit_analyst_queries, "out_dir"),
+    (ingest.ingest_exchange_frames, "out_dir"), (ingest.quarantine_bad_frames, "out_dir"),
+    (ingest.publish_trade_messages, "out_dir")]
+
+
+@pytest.mark.parametrize("job,folder", RERUN_JOBS, ids=lambda j: getattr(j, "__name__", ""))
+def test_second_run_adds_nothing(spark, sf0001, sf001, tmp_path, job, folder):
+    data_dir = sf001 if job in (signals.store_anomaly_signals, signals.derive_aml_alerts) else sf0001  # the smaller has no anomaly
+
+    def stored():
+        tables = {p.parent for p in tmp_path.rglob("*.parquet") if "classified" not in str(p)}
+        return {str(t): spark.read.parquet(str(t)).count() for t in tables}
+
+    first = sorted(map(repr, job(spark, data_dir, **{folder: str(tmp_path / "s")}).collect()))
+    held = stored()
+    again = job(spark, data_dir, **{folder: str(tmp_path / "s")})
+    assert first and sorted(map(repr, again.collect())) == first
+    assert stored() == held
+    for key in {"id", "alert_id"} & set(again.columns):
+        ids = again.filter(F.col(key).isNotNull()).select(key)
+        assert ids.distinct().count() == ids.count()
+
+
+def _trade(trade_id: int, price: float, ingested: str) -> str:
+    return json.dumps({"event_type": "trade", "symbol": "MADEUP", "trade_id": trade_id, "price": price, "quantity": 1.0,
+                       "notional_value": price, "is_buyer_maker": True, "trade_time_ms": 1_772_409_600_000,
+                       "trade_time_iso": "2026-03-02T00:00:00+00:00", "ingested_at": ingested})
+
+
+def test_archive_stream_keeps_the_earliest_copy_of_any_batch(spark, tmp_path):
+    early, late = "2026-03-02T00:00:01+00:00", "2026-03-02T00:00:09+00:00"
+    # Made-up copies that differ: within a batch, the earlier copy in a later batch, and an earlier copy that breaks a rule.
+    batches = [[(1, late, 10.0), (1, early, 20.0), (2, late, 10.0), (3, late, 10.0)],
+               [(2, early, 20.0), (3, early, 1e15), (1, late, 30.0)]]
+    offset, topic = 0, str(tmp_path / "topic.parquet")
+    for number, batch in enumerate(batches):
+        rows = [(offset + i, 0, "MADEUP", _trade(t, price, at), None) for i, (t, at, price) in enumerate(batch)]
+        offset += len(rows)
+        spark.createDataFrame(rows, schema_of("trade_topic")).coalesce(1).write.mode("append").parquet(topic)
+        stream = sing.read_landed_stream(spark, "trade_topic", topic)
+        sing.run_archive_stream(stream, str(tmp_path / "out"), 100, 0)
+    base = spark.createDataFrame([], ARCHIVE_SCHEMA)
+    kept = {r.trade_id: float(r.price) for r in sing.archive_table(base, str(tmp_path / "out")).collect()}
+    assert kept == {1: 20.0, 2: 20.0}
+
+
+def test_streamed_alert_comes_from_the_first_anomaly(spark, sf001, tmp_path):
+    scored = trades.scored_topic(spark, sf001).filter("is_anomalous AND symbol IS NOT NULL AND trade_id IS NOT NULL").limit(1)
+    row = scored.drop("msg_offset", "price", "trade_id").persist()
+
+    def copy(trade_id, offset, price):
+        return row.select("*", F.lit(trade_id).cast("long").alias("trade_id"), F.lit(offset).cast("long").alias("msg_offset"),
+                          F.lit(price).alias("price"))
+
+    sink = ss.alert_sink(str(tmp_path))
+    # The first copy of trade 1 is stored, that of trade 2 breaks the store's precision.
+    sink(copy(1, 5, 10.0).unionByName(copy(2, 6, 1e15)), 0)
+    sink(copy(1, 7, 20.0).unionByName(copy(2, 8, 20.0)), 1)
+    sink(copy(1, 7, 20.0).unionByName(copy(2, 8, 20.0)), 1)
+    alerts = ss.alert_table(spark, str(tmp_path)).collect()
+    assert [(r.trade_id, float(r.price_at_alert)) for r in alerts] == [(1, 10.0)]
+
+
+def test_live_targets_receive_messages_and_signals(spark, sf0001, tmp_path):
+    batch = read_table(spark, sf0001, "trade_topic").limit(1000)
+    messages, table = str(tmp_path / "messages"), str(tmp_path / "table")
+    # Text and JSON writers stand in for a broker and a database.
+    ss.fan_out([ss.signal_sink("", "text", {"path": messages}),
+                ss.risk_signal_sink(str(tmp_path), fmt="json", options={"path": table})])(batch, 0)
+    scored = ss.score_batch(batch, 0)
+    assert spark.read.text(messages).count() == scored.count()
+    assert all("symbol" in json.loads(r.value) for r in spark.read.text(messages).limit(20).collect())
+    rejected = spark.read.parquet(str(tmp_path / "quarantine")).count()
+    stored = spark.read.schema("id long").json(table)
+    assert stored.count() + rejected == scored.filter("is_anomalous").count()
+
+
+def test_one_task_sends_all_messages_of_a_key(spark):
+    rows = [(k, "", i) for i in range(200) for k in "abc"]
+    dealt = sinks.in_key_order(spark.createDataFrame(rows, "key string, value string, at int"), ["at"], one_task_per_key=True)
+    placed = dealt.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(r.key, r.task) for r in placed}) == 3
+    assert all([r["at"] for r in placed if r.key == k] == list(range(200)) for k in "abc")
 
 
 def test_ingest_stream_equals_batch(spark, sf001, tmp_path):
-    from tradewatch.plans import ingest
     a = ingest.ingest_exchange_frames(spark, sf001, out_dir=str(tmp_path / "i1")).drop("ingested_at")
     b = streams.ingest_frames_stream(spark, sf001, out_dir=str(tmp_path / "i2")).drop("ingested_at")
     assert sorted(a.collect()) == sorted(b.collect())

@@ -21,20 +21,15 @@ class SurveillanceConfig:
     latest_ttl_seconds: int = 300
     # Records per micro-batch when replaying or streaming the topic.
     max_records_per_batch: int = 1_000
-    # A join side is broadcast only when its row count is at most this.
-    broadcast_row_limit: int = 2_000_000
     # Offsets per bucket when numbering records in offset order.  Each bucket
     # is sorted by one task, so this bounds that task's input.
     offset_bucket_size: int = 1 << 20
-    # Width of the time slices that split a symbol's history for range
-    # windows (rolling VWAP, as-of lookups).  A slice is sorted by one task.
+    # Width of the time slices that split a symbol's history for as-of
+    # lookups and round trips.  A slice is sorted by one task.
     time_slice_ms: int = 60_000
     # As-of lookups: a (symbol, time slice) with more probes than this is
     # split over several tasks, each with a copy of the slice's values.
     probes_per_task: int = 200_000
-    # Write decoded trades once as a table before scoring, so statistics and
-    # the join back read typed columns instead of parsing the JSON twice.
-    stage_decoded: bool = True
     # Maximum length of a stored symbol.
     symbol_max_length: int = 20
 

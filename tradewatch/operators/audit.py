@@ -66,7 +66,7 @@ def stored_metadata(c: str = "metadata") -> Column:
 def new_audit_rows(alert_events: DataFrame, analyst_events: DataFrame, needs_seed: bool,
                    first_id: int, min_request_id: int, min_question_id: int,
                    seed_time: Column | None = None) -> DataFrame:
-    """New trail rows with ids above ``first_id - 1``.
+    """New trail rows with ids above ``first_id - 1``; ``source_id`` names the request or question.
 
     Ids come from each event's own key, so they are unique without a global
     sort: the seed takes ``first_id``; alert queries, analyst queries and
@@ -75,20 +75,20 @@ def new_audit_rows(alert_events: DataFrame, analyst_events: DataFrame, needs_see
     """
     alert_rows = alert_events.select(
         (F.lit(first_id + 1) + F.lit(3) * (F.col("request_id") - F.lit(min_request_id))).alias("id"),
-        *EVENT_COLUMNS)
+        F.col("request_id").alias("source_id"), *EVENT_COLUMNS)
     kind = F.when(F.col("event_type") == "AI_COMPLIANCE_QUERY", F.lit(2)).otherwise(F.lit(3))
     analyst_rows = analyst_events.select(
         (F.lit(first_id) + kind + F.lit(3) * (F.col("question_id") - F.lit(min_question_id))).alias("id"),
-        *EVENT_COLUMNS)
+        F.col("question_id").alias("source_id"), *EVENT_COLUMNS)
     rows = alert_rows.unionByName(analyst_rows)
     if needs_seed:
         spark = alert_events.sparkSession
         seed = spark.range(1).select(
-            F.lit(first_id).cast("long").alias("id"), F.lit("SYSTEM_INIT").alias("event_type"),
+            F.lit(first_id).cast("long").alias("id"), F.lit(None).cast("long").alias("source_id"), F.lit("SYSTEM_INIT").alias("event_type"),
             F.lit(None).cast("string").alias("alert_id"), F.lit("system").alias("actor"),
             F.lit("Audit trail initialized").alias("action"),
             F.lit(None).cast("string").alias("metadata"),
             (seed_time if seed_time is not None else F.current_timestamp()).alias("created_at"))
         rows = seed.unionByName(rows)
-    return rows.select(F.col("id").cast("long").alias("id"), "event_type", "alert_id", "actor",
+    return rows.select(F.col("id").cast("long").alias("id"), "source_id", "event_type", "alert_id", "actor",
                        "action", stored_metadata().alias("metadata"), "created_at")

@@ -169,13 +169,13 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame,
     are ranked once (a window rank limit, computed per partition before the
     shuffle), then requests join their filter's ranking and keep their own
     limit.  The ranking table has at most 200 rows per distinct filter and is
-    broadcast when its counted size allows.
+    broadcast when its size allows.
     """
     reqs = accepted_alert_requests(requests).filter(F.col("effective_limit") > 0)
     filters = reqs.select("filter_all", "filter_status").distinct()
     by_status = join_small(
         alerts.withColumnRenamed("status", "filter_status"),
-        filters.filter(~F.col("filter_all")), "filter_status", "inner", cfg, materialize_small=False
+        filters.filter(~F.col("filter_all")), "filter_status", "inner", materialize_small=False
     ).select("filter_all", "filter_status", "id", "created_at")
     all_alerts = alerts.select(F.lit(True).alias("filter_all"), F.lit("").alias("filter_status"),
                                "id", "created_at")
@@ -185,6 +185,6 @@ def answer_alert_requests(requests: DataFrame, alerts: DataFrame,
                              newest_first(), MAX_ALERT_LIMIT)
     return (join_small(reqs.select("request_id", "effective_limit", "filter_all", "filter_status"),
                        ranked.select("filter_all", "filter_status", "rank", "id"),
-                       ["filter_all", "filter_status"], "inner", cfg)
+                       ["filter_all", "filter_status"], "inner")
             .filter(F.col("rank") <= F.col("effective_limit"))
             .select("request_id", "rank", "id"))

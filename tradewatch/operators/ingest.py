@@ -20,9 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.config import DEFAULT, SurveillanceConfig
 from tradewatch.functions.columns import is_one_json_value, iso_from_millis, iso_now_text
-from tradewatch.operators.joins import join_small
 from tradewatch.sources.tables import accept_repeated_keys
 
 REQUIRED_KEYS = ("s", "t", "p", "q", "T", "m")
@@ -123,15 +121,6 @@ def normalize_trades(accepted: DataFrame) -> DataFrame:
     return accepted.select("*", *[F.col(f"r.{c}").alias(c) for c in TRADE_COLUMNS]).drop("r")
 
 
-def watched_only(trades: DataFrame, watched_symbols: DataFrame,
-                 cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    """Keep trades whose upper-cased symbol is watched (a semi-join against
-    the instrument list, broadcast when its counted size allows)."""
-    keys = watched_symbols.select(F.upper("symbol").alias("_w")).distinct()
-    return join_small(trades.withColumn("_w", F.upper("symbol")), keys, "_w", "left_semi", cfg,
-                      materialize_small=False).drop("_w")
-
-
 def trade_messages(trades: DataFrame) -> DataFrame:
     """Keyed JSON messages of normalized trades; NULL fields are kept as null."""
     return trades.select(

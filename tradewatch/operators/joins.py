@@ -1,8 +1,7 @@
 """Join and numbering strategies that stay safe on skewed, very large inputs.
 
-* ``join_small`` broadcasts a side only after counting it against a row
-  limit; above the limit it falls back to a shuffle join, where adaptive
-  execution splits skewed partitions.
+* ``join_small`` lets Spark broadcast a side whose size in bytes is known;
+  a larger one is shuffled, and adaptive execution splits skewed partitions.
 * ``number_in_order`` gives each row its 0-based position in a sorted order
   without a single-partition window: rows are bucketed by the sort key,
   per-bucket counts become prefix offsets (one small table), and each bucket
@@ -13,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewatch.config import DEFAULT, SurveillanceConfig
+from tradewatch.config import DEFAULT
 from tradewatch.session import new_run_dir
 
 
@@ -33,20 +32,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               cfg: SurveillanceConfig = DEFAULT, materialize_small: bool = True) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only if its row count
-    is within ``cfg.broadcast_row_limit``.
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str | Column, how: str = "inner",
+               materialize_small: bool = True) -> DataFrame:
+    """Join ``big`` to a side that is usually small.
 
-    ``small`` is first written as a table so that counting and joining it run
-    its plan once; pass ``materialize_small=False`` when it is cheap to
-    recompute (a distinct over a small reference table) or already written.
+    ``small`` is first written as a table, so its size in bytes is known when
+    the join is planned: Spark broadcasts it within its own threshold and
+    shuffles both sides beyond.  Pass ``materialize_small=False`` when Spark
+    can tell the size already (a projection of a stored table).
     """
-    if materialize_small:
-        small = materialize(small)
-    if small.count() <= cfg.broadcast_row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+    return big.join(materialize(small) if materialize_small else small, on=on, how=how)
 
 
 def number_in_order(df: DataFrame, key: str, tie: str | None = None,

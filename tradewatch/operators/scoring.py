@@ -9,11 +9,9 @@ included; VWAP is reported alongside.
 Two physical strategies compute the same result:
 
 * ``join`` (whole-window backfills): aggregate with map-side partial
-  aggregation, then join the statistics back.  The statistics table has one
-  row per population, so it is broadcast when its counted size allows; a hot
-  symbol never funnels its trades into one task.  The decoded trades are
-  first written once as a table (``stage_decoded``), so the aggregate and
-  the join read typed columns instead of parsing the JSON twice.
+  aggregation, then join the statistics back.  Nothing is written in between,
+  so a job that needs few columns reads and shuffles only those, and adaptive
+  execution splits the trades of a crowded window over several tasks.
 * ``window`` (per-batch scoring): populations are bounded by the batch size,
   so window aggregates over the population avoid a second scan and a join.
 """
@@ -29,7 +27,7 @@ from pyspark.sql import functions as F
 from tradewatch.config import DEFAULT, SurveillanceConfig
 from tradewatch.functions.columns import (alert_type, is_anomalous, millis_to_ts, safe_ratio,
                                           severity, ts_text, window_start_ms, zscore)
-from tradewatch.operators.joins import join_small, materialize, number_in_order
+from tradewatch.operators.joins import number_in_order
 
 STAT_COLUMNS = ["vwap", "price_mean", "price_stddev", "volume_mean", "volume_stddev",
                 "total_volume", "trade_count"]
@@ -68,8 +66,7 @@ def window_statistics(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     return trades.groupBy(*scope, "symbol", "window_start_ms").agg(*_stat_exprs())
 
 
-def attach_statistics(trades: DataFrame, scope: Sequence[str] = (), strategy: str = "join",
-                      cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
+def attach_statistics(trades: DataFrame, scope: Sequence[str] = (), strategy: str = "join") -> DataFrame:
     """Trades with the statistics of their population.
 
     A trade with a NULL symbol gets NULL statistics (it matches no
@@ -77,10 +74,7 @@ def attach_statistics(trades: DataFrame, scope: Sequence[str] = (), strategy: st
     """
     keys = [*scope, "symbol", "window_start_ms"]
     if strategy == "join":
-        if cfg.stage_decoded:
-            trades = materialize(trades)
-        stats = window_statistics(trades, scope)
-        return join_small(trades, stats, keys, "left", cfg)
+        return trades.join(window_statistics(trades, scope), keys, "left")
     if strategy != "window":
         raise ValueError(f"unknown strategy {strategy!r}")
     group = Window.partitionBy(*keys)
@@ -117,7 +111,7 @@ def score_trades(decoded: DataFrame, cfg: SurveillanceConfig = DEFAULT, scope: S
                  strategy: str = "join", stamp: str | None = None) -> DataFrame:
     """Score decoded records: all decoded columns plus statistics and scores."""
     trades = scorable_trades(decoded, cfg)
-    return score(attach_statistics(trades, scope, strategy, cfg), cfg, stamp)
+    return score(attach_statistics(trades, scope, strategy), cfg, stamp)
 
 
 def assign_batches(topic: DataFrame, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:

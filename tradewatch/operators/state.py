@@ -90,11 +90,11 @@ def salt_hot_groups(probe_rows: DataFrame, value_rows: DataFrame, keys: list[str
         .filter(F.col("_n") > cfg.probes_per_task)
         .select(*keys, F.ceil(F.col("_n") / F.lit(cfg.probes_per_task)).cast("int").alias("_salts")))
     salts = F.col("_salts")
-    probes = (join_small(probe_rows, hot, keys, "left", cfg, materialize_small=False)
+    probes = (join_small(probe_rows, hot, keys, "left", materialize_small=False)
               .withColumn("_salt", F.when(salts.isNull(), F.lit(0))
                           .otherwise(F.pmod(F.xxhash64("probe_id"), salts).cast("int")))
               .drop("_salts"))
-    values = (join_small(value_rows, hot, keys, "left", cfg, materialize_small=False)
+    values = (join_small(value_rows, hot, keys, "left", materialize_small=False)
               .withColumn("_salt", F.explode(F.when(salts.isNull(), F.array(F.lit(0)))
                                              .otherwise(F.sequence(F.lit(0), salts - 1))))
               .drop("_salts"))
@@ -166,6 +166,6 @@ def running_count_as_of(event_ms: DataFrame, probes: DataFrame, slice_ms: int,
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = (ev_salted.unionByName(prb_salted).withColumn("_in", F.sum("_w").over(w))
               .filter(F.col("_kind") == 1))
-    return (join_small(within, prefix, "_slice", "left", cfg)
+    return (join_small(within, prefix, "_slice", "left")
             .select("probe_id", "at",
                     (F.coalesce("_before", F.lit(0)) + F.col("_in")).cast("long").alias("count")))

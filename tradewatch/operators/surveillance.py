@@ -105,7 +105,7 @@ def score_against_model(rows: DataFrame, z_col: str, model: DataFrame,
     history with a smaller |z| (the all-symbols model when the symbol is new)."""
     m = model.select(F.col("symbol").alias("_ms"), "quantiles")
     keyed = rows.withColumn("_ms", F.upper("symbol"))
-    joined = join_small(keyed, m.filter(F.col("_ms") != "*"), "_ms", "left", cfg)
+    joined = join_small(keyed, m.filter(F.col("_ms") != "*"), "_ms", "left")
     # The all-symbols model is one fixed-length array: fetch it and inline it.
     overall = m.filter(F.col("_ms") == "*").first()
     fallback = (F.array(*[F.lit(x) for x in overall["quantiles"]])

@@ -8,7 +8,7 @@ so no symbol's full history is ever sorted by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
@@ -89,32 +89,36 @@ def daily_vwap(deduped: DataFrame) -> DataFrame:
 def rolling_vwap(decoded: DataFrame, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """For each trade, VWAP of its symbol over (t - window, t].
 
-    Trades are first collapsed to one row per (symbol, millisecond), which
-    bounds the rows any range window can cover.  Each symbol's timeline is
-    then cut into ``time_slice_ms`` slices; the rows of a slice's last window
-    are copied into the next slice as context, so each slice is computed
-    independently by one bounded task.
+    Trades are first collapsed to one row per (symbol, millisecond), and time
+    is cut into windows.  What a moment looks back on is then the start of its
+    own window up to it, and the end of the window before, from the same
+    distance on.  Both are running sums, one forwards and one backwards, so a
+    crowded minute costs no more per trade than a quiet one.
     """
-    w, s = cfg.window_ms, cfg.time_slice_ms
     p, q = F.col("price"), F.col("quantity")
     trades = decoded.filter(F.col("symbol").isNotNull() & F.col("trade_time_ms").isNotNull()
                             & p.isNotNull() & q.isNotNull() & ~F.isnan(p))
+    start = window_start_ms("trade_time_ms", cfg.window_ms)
     per_ms = trades.groupBy("symbol", "trade_time_ms").agg(
-        F.sum(p * q).alias("pq"), F.sum(q).alias("qty"), F.count(F.lit(1)).alias("n"))
-    slice_of = F.floor(F.col("trade_time_ms") / F.lit(s)).cast("long")
-    near_end = (F.col("trade_time_ms") - slice_of * s) >= F.lit(s - w + 1)
-    sliced = per_ms.select(
-        "*", F.explode(F.when(near_end, F.array(slice_of, slice_of + 1))
-                       .otherwise(F.array(slice_of))).alias("slice"))
-    frame = (Window.partitionBy("symbol", "slice").orderBy("trade_time_ms")
-             .rangeBetween(-(w - 1), 0))
-    rolled = (sliced
-              .select("symbol", "trade_time_ms", "slice",
-                      F.sum("pq").over(frame).alias("spq"), F.sum("qty").over(frame).alias("sq"),
-                      F.sum("n").over(frame).alias("rolling_count"))
-              .filter(F.col("slice") == slice_of)
-              .select("symbol", "trade_time_ms", safe_ratio("spq", "sq").alias("rolling_vwap"),
-                      "rolling_count"))
+        F.struct(F.sum(p * q).alias("pq"), F.sum(q).alias("qty"), F.count(F.lit(1)).alias("n")).alias("own"))
+    here = per_ms.select("symbol", "trade_time_ms", start.alias("window"), "own",
+                         F.lit(None).cast(per_ms.schema["own"].dataType).alias("before"))
+    later = per_ms.select("symbol", "trade_time_ms", F.try_add(start, F.lit(cfg.window_ms)).alias("window"),
+                          F.lit(None).cast(per_ms.schema["own"].dataType).alias("own"), F.col("own").alias("before"))
+    within, is_own = F.pmod("trade_time_ms", F.lit(cfg.window_ms)), F.col("own").isNotNull()
+    group = Window.partitionBy("symbol", "window")
+    forwards = group.orderBy(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = (group.orderBy(within.desc(), is_own.desc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def total(name: str) -> Column:
+        return (F.sum(f"own.{name}").over(forwards) + F.coalesce(F.sum(f"before.{name}").over(backwards), F.lit(0))).alias(name)
+
+    rolled = (here.unionByName(later)
+              .select("symbol", "trade_time_ms", is_own.alias("is_own"), total("pq"), total("qty"), total("n"))
+              .filter("is_own")
+              .select("symbol", "trade_time_ms", safe_ratio("pq", "qty").alias("rolling_vwap"),
+                      F.col("n").alias("rolling_count")))
     return (trades.select("msg_offset", "symbol", "trade_id", "trade_time_ms")
             .join(rolled, ["symbol", "trade_time_ms"], "inner")
             .select("msg_offset", "symbol", "trade_id", "trade_time_ms", "rolling_vwap", "rolling_count"))

@@ -39,10 +39,8 @@ def validate_aml_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     violation to ``quarantine``; the result names each alert's violation."""
     out = out_dir or new_run_dir(spark, "alert_validation")
     checked = co.validate_alerts(_alerts(spark, data_dir), cfg)
-    sinks.write_split(checked, f"{out}/valid", f"{out}/quarantine")
-    valid = spark.read.parquet(f"{out}/valid").select("id", F.lit(None).cast("string").alias("violation"))
-    rejected = spark.read.parquet(f"{out}/quarantine").select("id", "violation")
-    return valid.unionByName(rejected)
+    sinks.write_split(checked, f"{out}/valid", f"{out}/quarantine", ["id"])
+    return checked.select("id", "violation")
 
 
 def alert_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +81,7 @@ def audit_alert_queries(spark: SparkSession, data_dir: str, out_dir: str | None
     """Audit every accepted alert listing; events are appended to the trail folder."""
     out = out_dir or new_run_dir(spark, "audit_alert_queries")
     events = au.alert_query_events(read_table(spark, data_dir, "alert_requests"))
-    sinks.append_table(events, f"{out}/audit_events")
+    sinks.append_table(events, f"{out}/audit_events", ["request_id"])
     return spark.read.parquet(f"{out}/audit_events")
 
 
@@ -92,7 +90,7 @@ def answer_alert_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Answer all alert-listing requests in one job, auditing each first."""
     out = out_dir or new_run_dir(spark, "alert_requests")
     requests = read_table(spark, data_dir, "alert_requests")
-    sinks.append_table(au.alert_query_events(requests), f"{out}/audit_events")
+    sinks.append_table(au.alert_query_events(requests), f"{out}/audit_events", ["request_id"])
     return co.answer_alert_requests(requests, _alerts(spark, data_dir), cfg)
 
 
@@ -106,31 +104,35 @@ def audit_analyst_queries(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or new_run_dir(spark, "audit_analyst_queries")
     env = rp.answer_envelopes(read_table(spark, data_dir, "analyst_questions"),
                               read_table(spark, data_dir, "model_responses"))
-    sinks.append_table(au.analyst_query_events(env), f"{out}/audit_events")
+    sinks.append_table(au.analyst_query_events(env), f"{out}/audit_events", ["question_id", "event_type"])
     return spark.read.parquet(f"{out}/audit_events")
 
 
 def append_audit_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append this run's audit events to the trail and return the whole trail.
 
-    The trail is the given table plus an append-only folder of new rows; the
-    seed event is added only when the trail has none.
+    The trail is the given table plus an append-only folder of new rows.  The
+    seed event is added only when neither has one, and events that an earlier
+    run appended are not added again.
     """
     out = out_dir or new_run_dir(spark, "audit_trail")
     audit = read_table(spark, data_dir, "audit_log")
     requests = read_table(spark, data_dir, "alert_requests")
     questions = read_table(spark, data_dir, "analyst_questions")
     env = rp.answer_envelopes(questions, read_table(spark, data_dir, "model_responses"))
-    stats = audit.agg(F.max("id").alias("max_id"),
+    added_path = f"{out}/appended"
+    added = sinks.read_or_empty(spark, added_path, audit.schema)
+    trail = audit.select(*au.AUDIT_COLUMNS).unionByName(added.select(*au.AUDIT_COLUMNS))
+    stats = trail.agg(F.max("id").alias("max_id"),
                       F.count_if(F.col("event_type") == "SYSTEM_INIT").alias("seeds")).first()
     min_request = requests.agg(F.min("request_id")).first()[0] or 0
     min_question = questions.agg(F.min("question_id")).first()[0] or 0
     rows = au.new_audit_rows(au.alert_query_events(requests), au.analyst_query_events(env),
                              needs_seed=stats["seeds"] == 0, first_id=(stats["max_id"] or 0) + 1,
                              min_request_id=min_request, min_question_id=min_question)
-    sinks.append_table(rows, f"{out}/appended")
-    appended = spark.read.schema(read_table(spark, data_dir, "audit_log").schema).parquet(f"{out}/appended")
-    return audit.select(*au.AUDIT_COLUMNS).unionByName(appended.select(*au.AUDIT_COLUMNS))
+    sinks.append_table(rows, added_path, ["event_type", "source_id"])
+    return audit.select(*au.AUDIT_COLUMNS).unionByName(
+        spark.read.schema(audit.schema).parquet(added_path).select(*au.AUDIT_COLUMNS))
 
 
 def model_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def signal_sections(stored: DataFrame, scopes: DataFrame, cfg: SurveillanceConfi
     """Rendered signals section per scope (``scope_key`` '' is all symbols)."""
     keyed = scopes.select(F.coalesce("scope", F.lit("")).alias("scope_key")).distinct()
     named = join_small(stored.withColumn("scope_key", F.col("symbol")),
-                       keyed.filter(F.col("scope_key") != ""), "scope_key", "inner", cfg,
+                       keyed.filter(F.col("scope_key") != ""), "scope_key", "inner",
                        materialize_small=False)
     per_scope = top_n_per_group(named, ["scope_key"], signal_order(), rp.CONTEXT_LINES)
     overall = top_n(stored, signal_order(), rp.CONTEXT_LINES).withColumn("scope_key", F.lit(""))
@@ -118,7 +118,7 @@ def _grounded_prompts(spark: SparkSession, data_dir: str, scored: DataFrame,
          .join(counts.select(F.col("probe_id").alias("question_id"), F.col("count").alias("active")),
                "question_id", "left")
          .withColumn("scope_key", F.coalesce("scope", F.lit(""))))
-    q = join_small(q, sections, "scope_key", "left", cfg, materialize_small=False)
+    q = join_small(q, sections, "scope_key", "left", materialize_small=False)
     board_text = rp.dashboard_section(F.col("body"), F.coalesce("active", F.lit(0)))
     context = F.concat_ws("\n", board_text, "signals_text", F.lit(alerts_text))
     return q.select("question_id", "scope", rp.prompt(context, F.col("question")).alias("prompt"))

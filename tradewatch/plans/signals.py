@@ -6,8 +6,6 @@ caller names) and returns what it stored, read back from the sink.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,31 +20,35 @@ from tradewatch.sources import sinks
 from tradewatch.sources.tables import read_table
 
 
+RECORD_KEYS = ["topic_partition", "msg_offset"]  # what identifies a topic record
+
+
 def signal_messages(scored: DataFrame) -> DataFrame:
     """Unkeyed JSON signal messages; NULL fields are left out of the text."""
-    return scored.select("msg_offset", F.to_json(F.struct(*SIGNAL_COLUMNS)).alias("msg_value"))
+    return scored.select("msg_offset", "topic_partition", F.to_json(F.struct(*SIGNAL_COLUMNS)).alias("msg_value"))
 
 
 def publish_signal_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     out = out_dir or new_run_dir(spark, "signal_messages")
     msgs = signal_messages(scored_topic(spark, data_dir, cfg))
-    sinks.publish_messages(msgs, out, value="msg_value", extra=["msg_offset"])
+    sinks.publish_messages(sinks.unstored(msgs, out, RECORD_KEYS), out, value="msg_value", extra=RECORD_KEYS)
     return spark.read.parquet(out).select("msg_offset", F.col("value").alias("msg_value"))
 
 
-def conformed_signals(scored: DataFrame, id_col: str = "msg_offset", computed_at=None,
-                      cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    stamp = computed_at if computed_at is not None else F.current_timestamp()
-    return st.conform_risk_signals(scored.filter(F.col("is_anomalous")), F.col(id_col), stamp, cfg)
-
-
 def store_anomaly_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    """Append anomalous scored trades to ``risk_signals``; rejects go to quarantine."""
+    """Append anomalous scored trades to ``risk_signals``; rejects go to quarantine.
+
+    Rows are numbered after the newest stored one.  The store also keeps each
+    row's topic partition and offset, by which a rerun knows it.
+    """
     out = out_dir or new_run_dir(spark, "risk_signals")
-    conformed = conformed_signals(scored_topic(spark, data_dir, cfg), cfg=cfg)
-    sinks.write_split(conformed, f"{out}/risk_signals", f"{out}/risk_signals_quarantine")
+    stored = sinks.read_or_empty(spark, f"{out}/risk_signals", "id bigint")
+    next_id = F.lit((stored.agg(F.max("id")).first()[0] or 0) + 1) + F.monotonically_increasing_id()
+    anomalies = scored_topic(spark, data_dir, cfg).filter(F.col("is_anomalous"))
+    sinks.write_split(st.conform_risk_signals(anomalies, next_id, F.current_timestamp(), cfg),
+                      f"{out}/risk_signals", f"{out}/risk_signals_quarantine", RECORD_KEYS)
     return spark.read.parquet(f"{out}/risk_signals").select(*st.RISK_SIGNAL_COLUMNS)
 
 
@@ -57,7 +59,8 @@ def stored_signals(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig =
     reuses an already scored topic."""
     scored = scored if scored is not None else scored_topic(spark, data_dir, cfg)
     window_end = F.timestamp_millis(F.col("window_start_ms") + cfg.window_ms)
-    good, _ = st.split_valid(conformed_signals(scored, "trade_id", window_end, cfg))
+    anomalies = scored.filter(F.col("is_anomalous"))
+    good, _ = st.split_valid(st.conform_risk_signals(anomalies, F.col("trade_id"), window_end, cfg))
     return good
 
 
@@ -81,51 +84,17 @@ def recent_signals(spark: SparkSession, data_dir: str, symbol: str | None = None
     return recent_signals_from(stored_signals(spark, data_dir, cfg), symbol, row_limit)
 
 
-def _store_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-ALERT_STORE_SCHEMA = (
-    "alert_id string, symbol string, trade_id bigint, alert_type string, severity string, "
-    "price_at_alert decimal(20,8), volume_at_alert decimal(20,8), notional_at_alert decimal(20,2), "
-    "zscore_at_alert decimal(10,4), anomaly_score decimal(10,6), "
-    "regulatory_threshold_breached boolean, fintrac_reportable boolean, "
-    "report_reference_id string, status string, reviewed_by string, reviewed_at timestamp, "
-    "notes string, created_at timestamp")
-
-
-def append_new_alerts(spark: SparkSession, alerts: DataFrame, store_dir: str) -> DataFrame:
-    """Append alerts whose ``alert_id`` the store does not hold yet; returns them.
-
-    Rejected rows go to ``<store_dir>/quarantine``.  Re-running with the same
-    anomalies appends nothing, because ids derive from (symbol, trade_id).
-    """
-    existing = _store_or_empty(spark, f"{store_dir}/alerts", ALERT_STORE_SCHEMA).select("alert_id")
-    fresh = alerts.join(existing, "alert_id", "left_anti")
-    # Each append lands in its own sub-folder, so the rows of this append can
-    # be read back exactly while the store folder reads as one table.
-    appended = f"{store_dir}/alerts/append={uuid.uuid4().hex}"
-    sinks.write_split(fresh, appended, f"{store_dir}/quarantine", columns=st.ALERT_COLUMNS, append=False)
-    return spark.read.schema(ALERT_STORE_SCHEMA).parquet(appended)
-
-
 def derive_aml_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                       cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
+    """Append one alert per anomalous trade to the alert store and return the store.
+
+    Ids derive from (symbol, trade_id), so a rerun adds no second alert.
+    """
     store = store_dir or new_run_dir(spark, "aml_alerts")
     first = st.first_anomaly_per_trade(scored_topic(spark, data_dir, cfg))
-    alerts = st.conform_alerts(first, F.current_timestamp(), cfg)
-    return append_new_alerts(spark, alerts, store).select(*st.ALERT_COLUMNS)
-
-
-ARCHIVE_SCHEMA = (
-    "id bigint, symbol string, trade_id bigint, price decimal(20,8), quantity decimal(20,8), "
-    "notional_value decimal(20,2), is_buyer_maker boolean, trade_time_ms bigint, "
-    "trade_time_iso timestamp, ingested_at timestamp")
+    sinks.write_split(st.conform_alerts(first, F.current_timestamp(), cfg), f"{store}/alerts", f"{store}/quarantine",
+                      ["alert_id"], st.ALERT_COLUMNS)
+    return spark.read.schema(st.ALERT_SCHEMA).parquet(f"{store}/alerts")
 
 
 def archive_raw_trades(spark: SparkSession, data_dir: str, store_dir: str | None = None,
@@ -138,7 +107,7 @@ def archive_raw_trades(spark: SparkSession, data_dir: str, store_dir: str | None
     store = store_dir or new_run_dir(spark, "trade_archive")
     base = read_table(spark, data_dir, "trade_archive")
     added_path = f"{store}/added"
-    added = _store_or_empty(spark, added_path, ARCHIVE_SCHEMA)
+    added = sinks.read_or_empty(spark, added_path, st.ARCHIVE_SCHEMA)
     archive = base.unionByName(added)
     deduped = ta.dedup_trades(decoded_topic(spark, data_dir))
     bounds = archive.agg(F.max("id").alias("m")).first()
@@ -149,5 +118,5 @@ def archive_raw_trades(spark: SparkSession, data_dir: str, store_dir: str | None
     id_col = F.lit(first_id) + F.col("msg_offset") - F.lit(min_offset)
     conformed = st.conform_archive(deduped, id_col, cfg).join(
         archive.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
-    sinks.write_split(conformed, added_path, f"{store}/quarantine", columns=st.ARCHIVE_COLUMNS)
-    return base.unionByName(spark.read.schema(ARCHIVE_SCHEMA).parquet(added_path))
+    sinks.write_split(conformed, added_path, f"{store}/quarantine", ["symbol", "trade_id"], st.ARCHIVE_COLUMNS)
+    return base.unionByName(spark.read.schema(st.ARCHIVE_SCHEMA).parquet(added_path))

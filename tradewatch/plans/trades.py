@@ -27,7 +27,7 @@ def decoded_topic(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()
 def scored_topic(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT,
                  stamp: str | None = None) -> DataFrame:
     """Every topic trade scored against its whole window (all internal columns)."""
-    return sc.score_trades(decoded_topic(spark, data_dir), cfg, stamp=stamp)
+    return sc.score_trades(decoded_topic(spark, data_dir, keep=("topic_partition",)), cfg, stamp=stamp)
 
 
 SCORED_FOR_STATE = ["symbol", "trade_id", "msg_offset", "trade_time_ms", "window_start_ms", "vwap",

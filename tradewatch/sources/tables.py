@@ -79,3 +79,11 @@ def read_store(spark: SparkSession, name: str, url: str, options: dict[str, str]
     df = spark.read.format("jdbc").option("url", url).option("dbtable", name).options(**(options or {})).load()
     fields = [f.strip().split(" ", 1) for f in schema_of(name).split(", ")]
     return df.select(*[df[c].cast(t).alias(c) for c, t in fields])
+
+
+def table_files(data_dir: str, name: str) -> str:
+    """A path for streaming a table's files, be the table a folder or one file.
+
+    A stream takes a single file only from a pattern, so the name is written as one.
+    """
+    return f"{data_dir}/{name}.parque[t]"

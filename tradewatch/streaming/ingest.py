@@ -21,8 +21,9 @@ from tradewatch.sources.tables import schema_of
 INGEST_COLUMNS = ["frame_id", *ig.TRADE_COLUMNS]
 
 
-def read_frames_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema_of("trade_frames"))
+def read_landed_stream(spark: SparkSession, table: str, source: str, files_per_batch: int = 1_000) -> DataFrame:
+    """A table's landed files as a stream, for jobs that give the same result in any batching."""
+    return (spark.readStream.schema(schema_of(table))
             .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source))
 
 
@@ -63,49 +64,42 @@ def run_ingest_stream(stream: DataFrame, watched: DataFrame, out: str, cfg: Surv
     return query
 
 
-ARCHIVE_SCHEMA = (
-    "id bigint, symbol string, trade_id bigint, price decimal(20,8), quantity decimal(20,8), "
-    "notional_value decimal(20,2), is_buyer_maker boolean, trade_time_ms bigint, "
-    "trade_time_iso timestamp, ingested_at timestamp")
-
-
-def archive_handler(base_archive: DataFrame, out: str, first_id: int, min_offset: int,
-                    cfg: SurveillanceConfig = DEFAULT):
-    """Per batch: add first-seen trades the base archive does not hold; rejects
-    go to quarantine.  Repeats across batches never reach the handler: the
-    stream drops them with keyed state (see ``archive_stream``)."""
-    base_keys = base_archive.select("symbol", "trade_id")
+def archive_handler(out: str, first_id: int, min_offset: int, cfg: SurveillanceConfig = DEFAULT):
+    """Per batch: store the best copy so far of every trade the batch touched,
+    with the store rule it breaks, if any; rejects also go to quarantine."""
+    id_col = F.lit(first_id) + F.col("msg_offset") - F.lit(min_offset)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deduped = ta.dedup_trades(batch)
-        id_col = F.lit(first_id) + F.col("msg_offset") - F.lit(min_offset)
-        good, bad = st.split_valid(st.conform_archive(deduped, id_col, cfg))
-        # The batch is small: find which of its keys the archive holds by
-        # filtering the archive's key columns with the batch keys.
-        keys = good.select("symbol", "trade_id")
-        held = base_keys.join(F.broadcast(keys), ["symbol", "trade_id"], "left_semi")
-        new = good.join(held, ["symbol", "trade_id"], "left_anti").select(*st.ARCHIVE_COLUMNS)
-        sinks.write_batch_partition(new, f"{out}/added", batch_id)
-        sinks.write_batch_partition(bad, f"{out}/quarantine", batch_id)
+        versions = st.conform_archive(batch, id_col, cfg)
+        sinks.write_batch_partition(versions, f"{out}/versions", batch_id)
+        written = batch.sparkSession.read.schema(versions.schema).parquet(f"{out}/versions/batch_id={batch_id}")
+        sinks.write_batch_partition(written.filter(F.col("violation").isNotNull()), f"{out}/quarantine", batch_id)
     return handle
 
 
-def archive_stream(topic_stream: DataFrame) -> DataFrame:
-    """Decoded topic trades, each (symbol, trade_id) delivered once.
+def archive_table(base: DataFrame, out: str) -> DataFrame:
+    """The archive that ``run_archive_stream`` keeps: ``base`` plus every other
+    trade's newest stored version, unless that one breaks a store rule."""
+    versions = sinks.read_or_empty(base.sparkSession, f"{out}/versions",
+                                   f"{st.ARCHIVE_SCHEMA}, violation string, batch_id bigint")
+    keys = ["symbol", "trade_id"]
+    kept = F.struct(*[c for c in st.ARCHIVE_COLUMNS if c not in keys], "violation")
+    newest = versions.groupBy(*keys).agg(F.max_by(kept, "batch_id").alias("v")).select(*keys, "v.*")
+    added = newest.filter(F.col("violation").isNull()).join(base.select(*keys), keys, "left_anti")
+    return base.unionByName(added.select(*st.ARCHIVE_COLUMNS))
 
-    ``dropDuplicates`` keeps every key seen in the stream's state store
-    (partitioned by key across executors and checkpointed), so a repeat that
-    arrives any number of batches later is dropped exactly.
-    """
-    decoded = dec.decode_trade_messages(topic_stream)
-    return (decoded.filter(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-            .dropDuplicates(["symbol", "trade_id"]))
 
+def run_archive_stream(stream: DataFrame, out: str, first_id: int, min_offset: int,
+                       cfg: SurveillanceConfig = DEFAULT, processing_time: str | None = None):
+    """Keep the archive current from the topic.
 
-def run_archive_stream(stream: DataFrame, base_archive: DataFrame, out: str, first_id: int,
-                       min_offset: int, cfg: SurveillanceConfig = DEFAULT, processing_time: str | None = None):
-    writer = (archive_stream(stream).writeStream
-              .foreachBatch(archive_handler(base_archive, out, first_id, min_offset, cfg))
+    Spark's keyed state holds the earliest copy of every trade, so copies are
+    compared however many batches lie between them, and no batch reads what
+    earlier ones stored.  ``archive_table`` reads the result.
+    """
+    earliest = ta.dedup_trades(dec.decode_trade_messages(stream))
+    writer = (earliest.writeStream.outputMode("update")
+              .foreachBatch(archive_handler(out, first_id, min_offset, cfg))
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
