@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradewatch.llm.language_model import CLASSES, END, ORDER, contexts_of, score_texts, seat, seat_spelling, spell, train
+from tradewatch.llm.language_model import (CLASSES, END, ORDER, WORD_STRENGTH, count_pairs, score_texts, seat,
+                                           seat_spelling, spell, train, word_keys)
 
 
 def _texts(n, seed):
@@ -27,7 +28,7 @@ def _frames(spark, train_texts, texts):
 
 
 def test_counts_and_held_out_gain(spark, monkeypatch):
-    monkeypatch.setattr("tradewatch.llm.language_model.FREQUENT_WORDS", 40)  # so that the join has work
+    monkeypatch.setattr("tradewatch.llm.language_model.FREQUENT_PAIRS", 40)  # so that the join has work
     known, new = _texts(400, 1), [*_texts(60, 2), "", None, "AB  cde\tnever-seen", "é " * 3]
     learned, docs = _frames(spark, known, new)
     rows = {r["doc_id"]: r for r in score_texts(docs.withColumn("row", F.lit(1)), train(learned)).collect()}
@@ -45,13 +46,18 @@ def test_counts_and_held_out_gain(spark, monkeypatch):
 def test_probabilities_add_up_in_every_context(spark):
     learned, _ = _frames(spark, _texts(100, 3), [])
     model = train(learned)
-    seen = np.array(model.share)
-    mass = np.zeros(len(seen))
+    groups = np.array(model.group_share)
+    mass = np.zeros(len(groups))
     for r in model.words.collect():
-        mass += seen * r["probability"]
-        mass[r["context"]] += r["own"]
+        mass += groups * r["probability"]
+        mass[r["groups"]] += r["own"]
     spelled = sum(model.new_mass)  # the rest goes to words never seen
-    assert (mass < 1 + 1e-6).all() and (mass > 1 - spelled * seen - 1e-6).all()
+    assert (mass < 1 + 1e-6).all() and (mass > 1 - spelled * groups - 1e-6).all()
+    contexts = {r["context"]: r for r in model.contexts.collect()}
+    own = Counter()
+    for r in model.pairs.collect():
+        own[r["context"]] += r["mass"] / (WORD_STRENGTH + contexts[r["context"]]["seated"])
+    assert all(own[c] + r["share"] == pytest.approx(1) for c, r in contexts.items())
 
 
 def test_seating_and_spelling():
@@ -75,8 +81,15 @@ def test_seating_and_spelling():
         assert np.allclose(table.sum(axis=1), 1)
 
 
-def test_context_is_the_nearest_common_word():
-    assert contexts_of(np.array([-1, 0, -1, -1, 1, -1])).tolist() == [31, 31, 0, 0, 0, 1]
+def test_every_word_is_a_context(spark):
+    texts = [f"w{i} x{i} W{i} x{i}" for i in range(200)]
+    learned, docs = _frames(spark, texts, ["w7 x7", "w7 x8"])
+    names = {int(word_keys([w])[0]): w for w in {END, *(w for t in texts for w in t.encode().lower().split())}}
+    pairs = {(names[r["context"]], names[r["word"]]): r["n"] for r in count_pairs(learned).collect()}
+    lines = [[END, *t.encode().lower().split(), END] for t in texts]
+    assert pairs == Counter(p for line in lines for p in zip(line, line[1:], strict=False))
+    follows, strange = (r["score"] for r in score_texts(docs, train(learned)).orderBy("doc_id").collect())
+    assert follows > strange + 1
 
 
 def test_nothing_to_learn_from(spark):

@@ -1,23 +1,25 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-A word's context is the nearest very common word before it.  Every context has
-a restaurant whose dishes are words, and all of them share the restaurant of
-words without context as parent.  Each table there is one draw from a spelling
-model: restaurants of characters, one per context of up to three characters,
-each with the restaurant of its shorter context as parent.  Gibbs sweeps seat
-all customers anew given everyone else's tables, and the predictive
-probabilities of several sweeps are averaged.
-
-Word restaurants are a table with one row per distinct word that Spark seats in
-parallel.  There are 32 word contexts, and characters before are told apart by
-32 classes, so contexts have a fixed size whatever the corpus.
+A word's context is the word before it; a text's first word follows the end
+token.  Every context has a restaurant whose dishes are words.  Contexts that
+most often follow the same very common word are a group and share a parent
+restaurant, so that a rare context still tells, for instance, the language.  The
+groups share the restaurant of words without context as parent.  Each table there
+is one draw from a spelling model: restaurants of characters, one per context of
+up to three characters, each with the restaurant of its shorter context as parent.
+Gibbs sweeps seat all customers anew given everyone else's tables, and the
+predictive probabilities of several sweeps are averaged.
+
+Words and pairs of a context and a word are tables that Spark seats in parallel,
+with 64-bit hashes as their keys.  A pair seen once has one table in any seating,
+so only repeated pairs take part in the sweeps.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +35,9 @@ ORDER, CLASSES = 3, 32
 WORD_DISCOUNT, WORD_STRENGTH = 0.7, 10.0
 DISCOUNT, STRENGTH = 0.5, 1.0
 BURN_IN, SAMPLES = 1, 2
-CONTEXTS = 32  # the last of them: no common word yet
-COMMON_SHARE = 0.001
-FREQUENT_WORDS = 1 << 17  # kept in every task; all other words are looked up by a join
-TASK_WORDS = 400_000
+GROUPS = 32  # the last of them: never after a very common word
+FREQUENT_PAIRS = 1 << 19  # kept in every task; all other pairs are looked up by a join
+CHUNK_BYTES = 4 << 20
 
 
 def seat(customers: np.ndarray, new_mass: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -123,128 +124,170 @@ def _spelled(words: list[bytes], spelling: Spelling) -> np.ndarray:
     return np.exp(np.bincount(owner, logs, minlength=len(words)))
 
 
-def common_words(texts: DataFrame) -> list[bytes]:
-    """The words that serve as contexts: the most common ones, the end token aside.
+class Tokens(NamedTuple):
+    """Tokens of some texts as places in the list of their distinct ``words``; every text ends with the end token."""
 
-    Tasks report only words that make up ``COMMON_SHARE`` of what they have
-    read, so few rows come together; a word that is as common overall is as
-    common in some task.
-    """
+    words: pa.Array
+    keys: np.ndarray
+    at: np.ndarray
+    sizes: np.ndarray
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in batch.column(0):
-                counts.update(text.as_py().translate(LOWER_BYTES).split())
-            least = COMMON_SHARE * counts.total()
-            found = [(w, n) for w, n in counts.items() if n >= least]
-            if found:
-                words, n = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], names=["word", "n"])
+    @property
+    def before(self) -> np.ndarray:
+        return np.roll(self.at, 1)  # the last token is an end token, as is the one before any other text
 
-    counts = texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(CONTEXTS - 1).collect()]
 
+def word_keys(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), "<i8")
 
-def contexts_of(common: np.ndarray) -> np.ndarray:
-    """Context of each word: the nearest common word before it, or the last context.
 
-    ``common`` holds every word's number among the common words, or -1.
-    """
-    before = np.r_[CONTEXTS - 1, common[:-1]]
-    return before[np.maximum.accumulate(np.where(before >= 0, np.arange(len(before)), 0))]
+def read_tokens(texts: pa.Array) -> Iterator[Tokens]:
+    """The tokens of all texts, about ``CHUNK_BYTES`` of text at a time."""
+    words: list[bytes] = []
+    sizes: list[int] = []
+    length = 0
+    for i, text in enumerate(texts, 1):
+        lowered = text.as_py().translate(LOWER_BYTES)
+        found = lowered.split()
+        words += found
+        words.append(END)
+        sizes.append(len(found) + 1)
+        length += len(lowered)
+        if length >= CHUNK_BYTES or i == len(texts):
+            coded = pa.array(words, pa.binary()).dictionary_encode()
+            yield Tokens(coded.dictionary, word_keys(coded.dictionary.to_pylist()),
+                         coded.indices.to_numpy().astype(np.int64), np.array(sizes))
+            words, sizes, length = [], [], 0
 
 
-def count_words(texts: DataFrame, common: list[bytes]) -> DataFrame:
-    """``word, context array<int>, n array<bigint>`` over ``texts (text binary)``, the end token included."""
-    index = {w: i for i, w in enumerate(common)}
+def count_words(texts: DataFrame) -> DataFrame:
+    """``key, word, n`` over ``texts (text binary)``, the end token included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[bytes, int]] = Counter()
+        for batch in batches:
+            for t in read_tokens(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(t.keys), t.words, pa.array(np.bincount(t.at))], names=["key", "word", "n"])
+
+    return texts.mapInArrow(run, "key bigint, word binary, n bigint").groupBy("key", "word").agg(F.sum("n").alias("n"))
 
-        def flush() -> pa.RecordBatch:
-            words, contexts = zip(*counts, strict=True) if counts else ((), ())
-            out = [pa.array(words, pa.binary()), pa.array(contexts, pa.int32()), pa.array(list(counts.values()), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(out, names=["word", "context", "n"])
 
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``context, word, n``: how often each word follows each other one, both given by their keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0):
-                words = [*text.as_py().translate(LOWER_BYTES).split(), END]
-                contexts = contexts_of(np.array([index.get(w, -1) for w in words]))
-                counts.update(zip(words, contexts.tolist(), strict=True))
-                if len(counts) > TASK_WORDS:
-                    yield flush()
-        yield flush()
+            for t in read_tokens(batch.column(0)):
+                pairs, n = np.unique(t.before * len(t.keys) + t.at, return_counts=True)
+                context, word = np.divmod(pairs, len(t.keys))
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (t.keys[context], t.keys[word], n)], names=["context", "word", "n"])
 
-    pairs = (texts.mapInArrow(run, "word binary, context int, n bigint")
-             .groupBy("word", "context").agg(F.sum("n").alias("n")))
-    return pairs.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("pairs")).select(
-        "word", F.col("pairs.context").alias("context"), F.col("pairs.n").alias("n"))
+    return (texts.mapInArrow(run, "context bigint, word bigint, n bigint")
+            .groupBy("context", "word").agg(F.sum("n").alias("n")))
 
 
 class Model(NamedTuple):
-    """``words``: ``word, n, context, own, probability``.
+    """``contexts``: ``context, seated, share, group``; ``words``: ``word, word_n, groups, own, probability``; ``pairs``:
+    ``context, word, n, mass``.
 
-    A word's probability in a context is its ``own`` mass there plus the
-    context's ``share`` of the word's ``probability`` without context.
+    A word's probability in a context is the pair's ``mass`` over the context's
+    customers and strength, plus the context's ``share`` of the probability in
+    its group.  That is the word's ``own`` mass there plus the group's share
+    (``group_share``) of the word's ``probability`` without context.
     ``new_mass`` and ``spellings`` per kept sweep price unseen words.
     """
 
+    contexts: DataFrame
     words: DataFrame
-    common: list[bytes]
-    share: np.ndarray
+    pairs: DataFrame
+    group_share: np.ndarray
     tokens: int
     distinct: int
     new_mass: list[float]
     spellings: list[Spelling]
 
 
-def _sweep(words: DataFrame, spelling: Spelling, open_mass: np.ndarray, new_mass: float, own_share: np.ndarray,
-           sweep: int, seed: int) -> DataFrame:
-    """Seat all words anew, first in their contexts, then without.
+def group_contexts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``context, group`` of all words that follow one of the most common words, the end token aside."""
+    most = counts.filter(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(GROUPS - 1)
+    common = [r["key"] for r in most.select("key").collect()]
+    number = F.array_position(F.array(*map(F.lit, common)).cast("array<bigint>"), F.col("context")).cast("int") - 1
+    return (pairs.filter(F.col("context").isin(common)).groupBy(F.col("word").alias("context"))
+            .agg(F.max(F.struct("n", number.alias("group")))["group"].alias("group")))
 
-    Replaces ``customers`` (tables over all contexts), ``tables`` and
-    ``spelled``.  ``own`` grows by the seated mass of each context times
-    ``own_share``, which is 0 for sweeps that are not kept.  What other
-    restaurants need to know leaves with the first row of every batch: tables
-    per context (``inner``), and customers of the longest spelling contexts
-    (``cell``, ``many``).
+
+def _seat_words(words: DataFrame, spelling: Spelling, open_mass: np.ndarray, new_mass: float, seated: np.ndarray, keep: float,
+                sweep: int, seed: int) -> DataFrame:
+    """Seat the customers ``n`` of all words, first in their groups, then without context.
+
+    Replaces ``customers`` (tables over all groups), ``tables``, ``spelled`` and
+    ``now``, the seated mass in each group; ``own`` grows by ``keep`` times that.
+    What other restaurants need to know leaves with the first row of every
+    batch: tables per group (``inner``), and customers of the longest spelling
+    contexts (``cell``, ``many``).
     """
     shared = words.sparkSession.sparkContext.broadcast(spelling)
-    names = ["word", "context", "n", "own", "average", "customers", "tables", "spelled", "inner", "cell", "many"]
+    names = ["key", "word", "groups", "own", "now", "average", "customers", "tables", "spelled", "inner", "cell", "many"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spellings = batch.column(0).to_pylist()
+            spellings = batch.column(1).to_pylist()
             if not spellings:
                 continue
             rng = np.random.default_rng([seed, sweep, zlib.crc32(spellings[0])])
-            context, n, own = (batch.column(i).flatten().to_numpy() for i in (1, 2, 3))
-            sizes = batch.column(1).value_lengths().to_numpy()
+            group, n, own = (batch.column(i).flatten().to_numpy() for i in (2, 3, 4))
+            sizes = batch.column(2).value_lengths().to_numpy()
             word = np.repeat(np.arange(len(sizes)), sizes)
             spelled = _spelled(spellings, shared.value)
-            before = batch.column(5).to_numpy()
-            inner = seat(n, open_mass[context] * np.where(before > 0, before, spelled)[word], WORD_DISCOUNT, rng)
+            before = batch.column(6).to_numpy()
+            inner = seat(n, open_mass[group] * np.where(before > 0, before, spelled)[word], WORD_DISCOUNT, rng)
             customers = np.bincount(word, inner, minlength=len(sizes)).astype(np.int64)
             tables = seat(customers, new_mass * spelled, WORD_DISCOUNT, rng)
-            own = own + (n - WORD_DISCOUNT * inner) * own_share[context]
+            now = (n - WORD_DISCOUNT * inner) / (WORD_STRENGTH + seated[group])
             cells, owner = spell(spellings)
             cells, at = np.unique(cells, return_inverse=True)
             many = np.bincount(at, tables[owner]).astype(np.int64)
             ends = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (context, n, own)]
+            lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (group, own + keep * now, now)]
             rest = [None] * (len(sizes) - 1)
-            sums = np.bincount(context, inner, minlength=CONTEXTS).astype(np.int64)
+            sums = np.bincount(group, inner, minlength=GROUPS).astype(np.int64)
             once = [pa.array([v.tolist(), *rest], pa.list_(pa.int64())) for v in (sums, cells, many)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *lists, batch.column(4), *map(pa.array, (customers, tables, spelled)), *once], names=names)
+                [*batch.columns[:2], *lists, batch.column(5), *map(pa.array, (customers, tables, spelled)), *once], names=names)
 
-    return materialize(words.select("word", "context", "n", "own", "average", "probability").mapInArrow(run, (
-        "word binary, context array<int>, n array<bigint>, own array<double>, average double, customers bigint, "
+    return materialize(words.select("key", "word", "groups", "n", "own", "average", "probability").mapInArrow(run, (
+        "key bigint, word binary, groups array<int>, own array<double>, now array<double>, average double, customers bigint, "
         "tables bigint, spelled double, inner array<bigint>, cell array<bigint>, many array<bigint>")))
 
 
+def _in_group(mass: str, share: np.ndarray) -> Column:
+    """Probability of a word in the group of its context."""
+    own = F.get(mass, F.array_position("groups", F.col("group")).cast("int") - 1)
+    return F.coalesce(own, F.lit(0.0)) + F.get(F.array(*[F.lit(float(x)) for x in share]), "group") * F.col("probability")
+
+
+def _seat_pairs(pairs: DataFrame, opened: DataFrame, words: DataFrame, share: np.ndarray, keep: float, sweep: int,
+                seed: int) -> DataFrame:
+    """Seat repeated pairs in their contexts; replaces ``tables`` and adds ``keep`` times their mass to ``mass``."""
+    names = ["context", "word", "group", "n", "mass", "tables"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            n, mass, new_mass = (batch.column(i).to_numpy() for i in (3, 4, 5))
+            start = [batch.column(i)[0].as_py() % (1 << 64) for i in (0, 1)]
+            tables = seat(n, new_mass, WORD_DISCOUNT, np.random.default_rng([seed, sweep, *start]))
+            mass = mass + keep * (n - WORD_DISCOUNT * tables)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(mass), pa.array(tables)], names=names)
+
+    new_mass = (WORD_STRENGTH + WORD_DISCOUNT * F.col("opened")) * _in_group("now", share)
+    parents = words.select(F.col("key").alias("word"), "groups", "now", "probability")
+    return materialize(
+        pairs.join(opened, "context").join(parents, "word")
+        .select("context", "word", "group", "n", "mass", new_mass.alias("new_mass"))
+        .mapInArrow(run, "context bigint, word bigint, group int, n bigint, mass double, tables bigint"))
+
+
 def _count_cells(words: DataFrame) -> np.ndarray:
     """Customers of the longest spelling contexts after a sweep.  Bounded by the number of cells."""
     pairs = words.filter("cell IS NOT NULL").select(F.explode(F.arrays_zip("cell", "many")).alias("p")).select("p.*")
@@ -254,58 +297,96 @@ def _count_cells(words: DataFrame) -> np.ndarray:
     return cells
 
 
-def _per_context(pairs: DataFrame) -> np.ndarray:
-    """Sums of ``pairs (context, value)``."""
-    totals = np.zeros(CONTEXTS)
-    for r in pairs.groupBy("context").agg(F.sum("value").alias("total")).collect():
-        totals[r["context"]] = r["total"]
+def _per_group(words: DataFrame) -> np.ndarray:
+    """Tables per group after a sweep."""
+    totals = np.zeros(GROUPS)
+    inner = words.filter("inner IS NOT NULL").select(F.posexplode("inner").alias("group", "value"))
+    for r in inner.groupBy("group").agg(F.sum("value").alias("total")).collect():
+        totals[r["group"]] = r["total"]
     return totals
 
 
 def train(texts: DataFrame, seed: int = 11) -> Model:
     """Fit the model on all of ``texts (text binary)``; no texts give a model that only spells."""
-    common = common_words(texts)
-    words = materialize(count_words(texts, common)).withColumns({
-        "own": F.transform("n", lambda _: F.lit(0.0)), "average": F.lit(0.0), "probability": F.lit(0.0)})
-    seated = _per_context(words.select(F.explode(F.arrays_zip("context", F.col("n").alias("value"))).alias("p")).select("p.*"))
-    tokens, distinct = int(seated.sum()), words.count()
+    zero = F.lit(0).cast("long")
+    counts, pairs = materialize(count_words(texts)), materialize(count_pairs(texts))
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), zero), F.count("n")).first()
+    groups = materialize(group_contexts(pairs, counts))
+    grouped = pairs.join(groups, "context", "left").withColumn("group", F.coalesce("group", F.lit(GROUPS - 1)))
+    once = pairs.filter("n = 1")
+    once_in_group = materialize(grouped.filter("n = 1").groupBy("word", "group").agg(F.count("n").alias("tables")))
+    repeated = materialize(grouped.filter("n > 1").select(
+        "context", "word", "group", "n", F.lit(0.0).alias("mass"), F.lit(1).cast("long").alias("tables")))
+    contexts = materialize(
+        counts.select(F.col("key").alias("context"), F.col("n").alias("seated"))
+        .join(once.groupBy("context").agg(F.count("n").alias("once")), "context", "left").join(groups, "context", "left")
+        .select("context", "seated", F.coalesce("once", zero).alias("once"), F.coalesce("group", F.lit(GROUPS - 1)).alias("group")))
     rng = np.random.default_rng(seed)
     spelling = Spelling(np.zeros(CLASSES**ORDER, np.int32), np.full((1, 256), np.log(1 / 256), np.float32))
-    open_mass = np.full(CONTEXTS, WORD_STRENGTH + WORD_DISCOUNT * distinct / CONTEXTS)
+    open_mass = np.full(GROUPS, WORD_STRENGTH + WORD_DISCOUNT * distinct / GROUPS)
     new_mass, characters = WORD_STRENGTH + WORD_DISCOUNT * distinct, None
-    share, kept_mass, kept_spellings = np.zeros(CONTEXTS), [], []
+    group_share, kept_mass, kept_spellings = np.zeros(GROUPS), [], []
+    words = counts.select("key", "word", F.lit(None).cast("array<double>").alias("own"), F.lit(0.0).alias("average"),
+                          F.lit(0.0).alias("probability"))
     for sweep in range(BURN_IN + SAMPLES):
         keep = float(sweep >= BURN_IN) / SAMPLES
-        words = _sweep(words, spelling, open_mass, new_mass, keep / (WORD_STRENGTH + seated), sweep, seed)
-        inner = _per_context(words.filter("inner IS NOT NULL").select(F.posexplode("inner").alias("context", "value")))
-        tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
+        in_group = (once_in_group.unionByName(repeated.select("word", "group", "tables"))
+                    .groupBy("word", "group").agg(F.sum("tables").alias("n")))
+        seated = np.zeros(GROUPS)
+        for r in in_group.groupBy("group").agg(F.sum("n").alias("n")).collect():
+            seated[r["group"]] = r["n"]
+        customers = in_group.groupBy(F.col("word").alias("key")).agg(F.sort_array(F.collect_list(F.struct("group", "n"))).alias("in"))
+        words = words.select("key", "word", "own", "average", "probability").join(customers, "key").select(
+            "key", "word", F.col("in.group").alias("groups"), F.col("in.n").alias("n"),
+            F.coalesce("own", F.transform("in", lambda _: F.lit(0.0))).alias("own"), "average", "probability")
+        words = _seat_words(words, spelling, open_mass, new_mass, seated, keep, sweep, seed)
+        inner = _per_group(words)
+        tables = words.agg(F.coalesce(F.sum("tables"), zero)).first()[0]
         open_mass, new_mass = WORD_STRENGTH + WORD_DISCOUNT * inner, WORD_STRENGTH + WORD_DISCOUNT * tables
         predictive = (F.col("customers") - WORD_DISCOUNT * F.col("tables") + new_mass * F.col("spelled")) / (
             WORD_STRENGTH + float(inner.sum()))
-        words = words.withColumns({"probability": predictive, "average": F.col("average") + keep * predictive})
+        share = open_mass / (WORD_STRENGTH + seated)
         if keep:
-            share += keep * open_mass / (WORD_STRENGTH + seated)
+            group_share += keep * share
             kept_mass.append(keep * new_mass / (WORD_STRENGTH + float(inner.sum())))
             kept_spellings.append(spelling)
         if sweep < BURN_IN + SAMPLES - 1:
             cells = _count_cells(words)
             characters = seat_spelling(cells, rng, characters)
             spelling = compact_spelling(cells, characters)
-    words = words.select("word", F.aggregate("n", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"), "context", "own",
-                         F.col("average").alias("probability"))
-    return Model(words, common, share, tokens, distinct, kept_mass, kept_spellings)
-
-
-def _split_by_frequency(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The most frequent words, ``FREQUENT_WORDS`` at most, and the others; cut between sixteenths of powers of two."""
-    size = F.floor(F.log2("n") * 16)
-    left, cut = FREQUENT_WORDS, float("inf")
-    for r in sorted(words.groupBy(size.alias("size")).count().collect(), reverse=True):
+        words = words.withColumns({"probability": predictive, "average": F.col("average") + keep * predictive})
+        opened = contexts.join(repeated.groupBy("context").agg(F.sum("tables").alias("more")), "context", "left").select(
+            "context", (F.col("once") + F.coalesce("more", zero)).alias("opened"))
+        repeated = _seat_pairs(repeated, opened, words, share, keep, sweep, seed)
+    # A context's customers are its pairs' masses and what was discounted for tables, which makes its share.
+    kept = repeated.groupBy("context").agg(F.sum(F.col("n") - F.col("mass")).alias("discounted"))
+    discounted = WORD_DISCOUNT * F.col("once") + F.coalesce("discounted", F.lit(0.0))
+    contexts = materialize(contexts.join(kept, "context", "left").select(
+        "context", "seated", ((WORD_STRENGTH + discounted) / (WORD_STRENGTH + F.col("seated"))).alias("share"), "group"))
+    words = materialize(words.join(counts.select("key", "n"), "key").select(
+        F.col("key").alias("word"), F.col("n").alias("word_n"), "groups", "own", F.col("average").alias("probability")))
+    pairs = once.withColumn("mass", F.lit(1 - WORD_DISCOUNT)).unionByName(repeated.drop("tables", "group"))
+    return Model(contexts, words, pairs, group_share, tokens, distinct, kept_mass, kept_spellings)
+
+
+def _frequent_from(pairs: DataFrame) -> float:
+    """The size from which at most ``FREQUENT_PAIRS`` pairs are frequent; sizes are sixteenths of powers of two."""
+    left, cut = FREQUENT_PAIRS, float("inf")
+    for r in sorted(pairs.groupBy(_size().alias("size")).count().collect(), reverse=True):
         left -= r["count"]
         if left < 0:
             break
         cut = r["size"]
-    return words.filter(size >= cut), words.filter(size < cut)
+    return cut
+
+
+def _size() -> Column:
+    return F.floor(F.log2("n") * 16)
+
+
+def _mix(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for each pair of keys."""
+    return context * np.int64(0x1E3779B97F4A7C15) + word
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -315,65 +396,78 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ``base_score`` that of smoothed word counts.  NULL and empty texts are an
     end token only; rows with a repeated or NULL id are scored one by one.
     """
-    floor = np.log10(model.tokens + 0.1 * (model.distinct + 1))
+    floor = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
 
     def base(n: Column) -> Column:
-        return F.log10(n + 0.1) - F.lit(float(floor))
-
-    often, seldom = _split_by_frequency(model.words)
-    frequent = often.toArrow().combine_chunks()
-    index = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
-    model_log = np.outer(frequent["probability"].to_numpy(), model.share)
-    if index:
-        contexts, own = (frequent[c].combine_chunks() for c in ("context", "own"))
-        word = np.repeat(np.arange(len(index)), contexts.value_lengths().to_numpy())
-        model_log[word, contexts.flatten().to_numpy()] += own.flatten().to_numpy()
-    base_log = np.log10(frequent["n"].to_numpy() + 0.1) - floor
-    common = np.full(len(index) + 1, -1)  # its last item answers for words not in the index
-    for i, word in enumerate(model.common):
-        common[index.get(word, -1)] = i if word in index else -1
+        return F.log10(n + 0.1) - F.lit(floor)
+
+    def priced(pairs: DataFrame) -> DataFrame:
+        in_context = F.col("mass") / (WORD_STRENGTH + F.col("seated")) + F.col("share") * _in_group("own", model.group_share)
+        return pairs.join(model.contexts, "context").join(model.words, "word").select(
+            "context", "word", F.log10(in_context).alias("pair_model"), base(F.col("word_n")).alias("pair_base"))
+
+    cut = _frequent_from(model.pairs)
+    frequent = priced(model.pairs.filter(_size() >= cut)).toArrow()
+    context, word, model_log, base_log = (frequent[c].to_numpy() for c in ("context", "word", "pair_model", "pair_base"))
+    order = np.argsort(_mix(context, word))
     shared = docs.sparkSession.sparkContext.broadcast(
-        (index, base_log, np.log10(model_log).astype(np.float32), common, model.share, model.new_mass, model.spellings))
+        ([v[order] for v in (_mix(context, word), context, word, model_log, base_log)], np.unique(word), model.new_mass, model.spellings))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, base_logs, model_logs, common_at, share, masses, cells = shared.value
+        (mixed, before, after, model_logs, base_logs), known, masses, spellings = shared.value
         row = task_base()
         for batch in batches:
-            columns, rare, places = [], [], []
-            for text in batch.column(1):
-                words = [*text.as_py().translate(LOWER_BYTES).split(), END]
-                at = np.array([known.get(w, -1) for w in words])
-                context = contexts_of(common_at[at])
-                seen, new = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
-                columns.append((row, len(words), len(seen), float(base_logs[at[seen]].sum()),
-                                float(model_logs[at[seen], context[seen]].sum(dtype=float))))
-                rare.append([words[i] for i in new])
-                places.append(context[new])
-                row += 1
-            if not columns:
-                continue
-            others, place = [w for r in rare for w in r], np.concatenate(places)
-            fresh = share[place] * sum(m * _spelled(others, c) for m, c in zip(masses, cells, strict=True)) if others else []
-            items = pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array(place, pa.int32()),
-                                                pa.array(fresh, pa.float64())], ["word", "place", "fresh"])
-            ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c) for c in zip(*columns, strict=True)], pa.ListArray.from_arrays(ends, items)],
-                names=["doc_id", "row", "n_tokens", "n_frequent", "base", "model", "rare"])
+            done = 0
+            for t in read_tokens(batch.column(1)):
+                context, word = t.keys[t.before], t.keys[t.at]
+                text = np.repeat(np.arange(len(t.sizes)), t.sizes)
+                sums = np.zeros((2, len(t.sizes)))
+                found = np.zeros(len(word), bool)
+                if len(mixed):
+                    place = np.minimum(np.searchsorted(mixed, _mix(context, word)), len(mixed) - 1)
+                    found = (before[place] == context) & (after[place] == word)
+                    found[t.at == t.at[-1]] = False  # rows of end tokens carry what is known of their text
+                    sums = np.array([np.bincount(text[found], v[place[found]], len(t.sizes)) for v in (model_logs, base_logs)])
+                new = np.flatnonzero(~np.isin(t.keys, known))
+                fresh = np.full(len(t.keys), np.nan)
+                if len(new):
+                    spelled = t.words.take(pa.array(new)).to_pylist()
+                    fresh[new] = sum(m * _spelled(spelled, s) for m, s in zip(masses, spellings, strict=True))
+                rest = np.flatnonzero(~found)
+                carrier = pa.array(text[rest], mask=t.at[rest] != t.at[-1])
+                of_text = [batch.column(0).slice(done, len(t.sizes)),
+                           *map(pa.array, (t.sizes, np.bincount(text[found], minlength=len(t.sizes)), sums[1], sums[0]))]
+                fresh = fresh[t.at[rest]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row + text[rest]), pa.array(context[rest]), pa.array(word[rest]), pa.array(fresh, mask=np.isnan(fresh)),
+                     *[v.take(carrier) for v in of_text]],
+                    names=["row", "context", "word", "fresh", "doc_id", "n_tokens", "n_known", "base", "model"])
+                row += len(t.sizes)
+                done += len(t.sizes)
+
+    def total(column: str, value: Column) -> Column:
+        return F.sum(F.coalesce(column, F.lit(0)) + F.coalesce(value, F.lit(0))).alias(column)
 
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
-    parts = materialize(source.mapInArrow(run, (
-        "doc_id bigint, row bigint, n_tokens bigint, n_frequent bigint, base double, model double, "
-        "rare array<struct<word:binary,place:int,fresh:double>>")))
-    shares = F.array(*[F.lit(float(x)) for x in model.share])
-    own_mass = F.get("own", F.array_position("context", F.col("place")).cast("int") - 1)
-    probability = F.coalesce(own_mass, F.lit(0.0)) + F.get(shares, "place") * F.col("probability")
-    rest = (parts.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
-            .join(seldom, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("known"), F.sum(base(F.coalesce("n", F.lit(0)))).alias("rare_base"),
-                 F.sum(F.log10(F.coalesce(probability, "fresh"))).alias("rare_model")))
-    zero = F.lit(0)
-    return parts.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("known", zero)).alias("n_known"),
-        (F.col("base") + F.coalesce("rare_base", zero)).alias("base_score"),
-        (F.col("model") + F.coalesce("rare_model", zero)).alias("score"))
+    tokens = source.mapInArrow(run, (
+        "row bigint, context bigint, word bigint, fresh double, doc_id bigint, n_tokens bigint, n_known bigint, base double, model double"))
+    seen = F.col("pair_model").isNotNull()
+    end = int(word_keys([END])[0])
+    looked_up = tokens.join(priced(model.pairs.filter((_size() < cut) | (F.col("word") == end))), ["context", "word"], "left")
+    # Tokens of known pairs fold into their text's row; the others keep their keys for the shorter context.
+    parts = materialize(looked_up.groupBy(
+        "row", F.when(~seen, F.col("context")).alias("context"), F.when(~seen, F.col("word")).alias("word")).agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), total("n_known", seen.cast("long")),
+        total("base", F.col("pair_base")), total("model", F.col("pair_model")), F.max("fresh").alias("fresh"),
+        F.count(F.lit(1)).alias("times")))
+    backed_off = (parts.filter("word IS NOT NULL").join(model.contexts, "context", "left").join(model.words, "word", "left")
+                  .withColumns({"group": F.coalesce("group", F.lit(GROUPS - 1)), "probability": F.coalesce("probability", "fresh")}))
+    probability = F.coalesce("share", F.lit(1.0)) * _in_group("own", model.group_share)
+    times = F.col("times")
+    shorter = backed_off.select(
+        "row", "doc_id", "n_tokens", (F.col("n_known") + F.when(F.col("word_n").isNotNull(), times).otherwise(0)).alias("n_known"),
+        (F.col("base") + times * base(F.coalesce("word_n", F.lit(0)))).alias("base"),
+        (F.col("model") + times * F.log10(probability)).alias("model"))
+    return parts.filter("word IS NULL").select(shorter.columns).unionByName(shorter).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.sum("base").alias("base_score"), F.sum("model").alias("score")).drop("row")
