@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradewatch.llm.language_model import (CLASSES, END, ORDER, WORD_STRENGTH, count_pairs, score_texts, seat,
-                                           seat_spelling, spell, train, word_keys)
+from tradewatch.llm.language_model import (CLASSES, END, ORDER, WORD_STRENGTH, count_pairs, count_words, group_contexts,
+                                           score_texts, seat, seat_spelling, spell, train, word_keys)
 
 
 def _texts(n, seed):
@@ -92,6 +92,14 @@ def test_every_word_is_a_context(spark):
     assert follows > strange + 1
 
 
+def test_common_words_are_ranked_by_their_total_counts(spark):
+    """One in 2,000 words of every text is few anywhere, yet the most common word overall."""
+    texts = [" ".join([*(f"t{t}x{i}" for i in range(2000)), "steady", f"zz{t}"]) for t in range(40)]
+    learned, _ = _frames(spark, texts, [])
+    groups = {r["context"]: r["group"] for r in group_contexts(count_pairs(learned), count_words(learned)).collect()}
+    assert {groups.get(int(k)) for k in word_keys([f"zz{t}".encode() for t in range(40)])} == {0}
+
+
 def test_nothing_to_learn_from(spark):
     learned, docs = _frames(spark, [], ["ab", None])
     rows = score_texts(docs, train(learned)).collect()
