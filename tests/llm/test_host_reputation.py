@@ -1,4 +1,4 @@
-from tradewatch.llm.host_reputation import judge_urls
+from tradewatch.llm.host_reputation import judge_urls, registered_domains
 from pyspark.sql import functions as F
 
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow")]
@@ -33,5 +33,18 @@ def test_reputation_follows_host_then_domain(spark):
     assert got[202]["blocked_share"] > got[203]["blocked_share"]
 
 
+def test_sites_under_a_public_suffix_are_apart(spark):
+    suffixes = spark.createDataFrame([("uk",), ("co.uk",), ("*.ck",), ("!www.ck",)], "rule string")
+    domains = {"a.shop.co.uk": ("shop.co.uk", "co.uk"), "shop.co.uk:80": ("shop.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
+               "x.bbc.uk": ("bbc.uk", "uk"), "a.b.c.ck": ("b.c.ck", "c.ck"), "a.www.ck": ("www.ck", "ck"),
+               "a.b.net": ("b.net", "net"), "": ("", "")}
+    hosts = spark.createDataFrame([(h,) for h in domains], "host string")
+    assert {r["host"]: (r["domain"], r["suffix"]) for r in registered_domains(hosts, suffixes).collect()} == domains
+    urls = [f"http://{h}.co.uk/{i}" for h in ("a.spam", "b.good") for i in range(60)] + ["http://new.spam.co.uk/", "http://new.good.co.uk/"]
+    flags = F.when(F.col("page_id") < 120, F.col("page_id") < 60)
+    got = _judge(spark, urls, bad=flags, public_suffixes=suffixes)
+    assert got[120]["blocked_share"] > got[121]["blocked_share"]
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id bigint, url string"), RULES).count() == 0

@@ -5,6 +5,9 @@ few labelled pages, so each starts from its registered domain, the domain from
 its suffix and the suffix from all pages: every level is a beta-binomial prior
 for the one below, as strong as its members are alike.  A page is blocked only
 when even the lower bound of its host's blocked share is above one half.
+
+Suffixes are those of a public suffix list given as a table; without one, a
+host's suffix is its last label.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewatch.operators.joins import materialize
+from tradewatch.operators.joins import join_small, materialize
 
 BLOCK_ABOVE = 0.5
 BOUND_DEVIATIONS = 1.645  # one-sided 95%
@@ -58,11 +61,34 @@ def _strength(level: DataFrame) -> float:
     return (1 - alike) / alike
 
 
-def host_reputations(pages: DataFrame) -> DataFrame:
+def registered_domains(hosts: DataFrame, public_suffixes: DataFrame | None = None) -> DataFrame:
+    """Add ``domain`` and ``suffix`` to distinct ``hosts``; ports do not count.
+
+    ``public_suffixes (rule)`` holds rules as in the public suffix list: a name,
+    ``*.name`` for every name below it, or ``!name`` for an exception to that.
+    The longest rule that fits gives the suffix, an exception before all others.
+    """
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    if public_suffixes is None:
+        return hosts.withColumns({"domain": F.substring_index(name, ".", -2), "suffix": F.substring_index(name, ".", -1)})
+    labels = F.size(F.split(name, "[.]"))
+    ends = hosts.select("host", name.alias("name"), F.explode(F.sequence(F.lit(1), labels)).alias("labels"))
+    end = F.expr("substring_index(name, '.', -labels)")
+    above = F.expr("substring_index(name, '.', 1 - labels)")
+    forms = F.array(F.struct(end.alias("rule"), F.lit(False).alias("exception"), F.col("labels")),
+                    F.struct(F.concat(F.lit("*."), above).alias("rule"), F.lit(False).alias("exception"), F.col("labels")),
+                    F.struct(F.concat(F.lit("!"), end).alias("rule"), F.lit(True).alias("exception"), (F.col("labels") - 1).alias("labels")))
+    rules = public_suffixes.select(F.lower("rule").alias("rule")).distinct()
+    found = (join_small(ends.select("host", F.inline(forms)), rules, "rule").groupBy("host")
+             .agg(F.max(F.struct("exception", "labels"))["labels"].alias("labels")))
+    return (hosts.join(found, "host", "left").withColumns({"name": name, "labels": F.coalesce("labels", F.lit(1))})
+            .withColumns({"domain": F.expr("substring_index(name, '.', -labels - 1)"), "suffix": end}).drop("name", "labels"))
+
+
+def host_reputations(pages: DataFrame, public_suffixes: DataFrame | None = None) -> DataFrame:
     """``host, blocked_share, lower_bound`` from ``pages (host, bad)``; ``bad`` is NULL where unlabelled."""
-    hosts = materialize(pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(
-        F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
-        .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+    hosts = materialize(registered_domains(pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(
+        F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")), public_suffixes))
     domains = materialize(hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
     suffixes = materialize(domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
     n, bad = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
@@ -84,12 +110,13 @@ def host_reputations(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-               bad: Column | None = None) -> DataFrame:
+               bad: Column | None = None, public_suffixes: DataFrame | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, blocked_share`` for every row of ``pages``.
 
     Labelled outcomes come from ``bad`` (true, false or NULL); by default the
     pages that a rule decides are the labelled ones.  URLs that are NULL or have no
     ``://`` share the empty host.  Without any outcomes every such page is allowed.
+    ``public_suffixes`` is as in ``registered_domains``.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"),
@@ -99,6 +126,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
         parsed = parsed.withColumn("bad", F.col("found.verdict") == "block")
     parsed = materialize(parsed)
     learned = F.when(F.col("lower_bound") > BLOCK_ABOVE, "block").otherwise("allow")
-    return parsed.join(host_reputations(parsed), "host").select(
+    return parsed.join(host_reputations(parsed, public_suffixes), "host").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce(F.col("found.verdict"), learned).alias("verdict"), "blocked_share")
