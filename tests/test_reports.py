@@ -43,6 +43,13 @@ def test_prompt_wraps_context_and_question(spark, sf001):
         assert r.prompt.endswith(rp.PROMPT_TAIL + questions[r.question_id])
 
 
+def test_board_is_looked_up_once_per_symbol_and_moment(spark):
+    questions = spark.sql("SELECT id question_id, timestamp_seconds(100 + id DIV 2) asked_at FROM range(4)")
+    watched = spark.createDataFrame([("aUSDT",), ("B",)], "symbol string")
+    got = [(r.probe_id, r.symbol, r.key) for r in reports.board_probes(questions, watched).collect()]
+    assert sorted(got) == [(s * 1_000_000, *names) for s in (100, 101) for names in (("B", "B"), ("aUSDT", "AUSDT"))]
+
+
 def test_render_double():
     from pyspark.sql import SparkSession
     from pyspark.sql import functions as F

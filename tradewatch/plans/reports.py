@@ -81,10 +81,10 @@ def _analyst_context(spark: SparkSession, data_dir: str, as_of, scored: DataFram
         F.concat_ws("\n", F.lit(board_text), "signals_text", F.lit(alerts_text)).alias("context"))
 
 
-def watchlist(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> list[str]:
-    """Watched symbols as a list: every prompt names each of them."""
-    watched = read_table(spark, data_dir, "instruments").filter(F.col("watched")).select("symbol")
-    return [r[0] for r in watched.collect()]
+def board_probes(questions: DataFrame, watched: DataFrame) -> DataFrame:
+    """One dashboard lookup per watched symbol and moment at which anything was asked."""
+    moments = questions.select(F.unix_micros("asked_at").alias("probe_id"), F.col("asked_at").alias("at")).distinct()
+    return moments.crossJoin(watched.select("symbol", F.upper("symbol").alias("key")))
 
 
 def grounded_prompts(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
@@ -94,18 +94,12 @@ def grounded_prompts(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig
 def _grounded_prompts(spark: SparkSession, data_dir: str, scored: DataFrame,
                       cfg: SurveillanceConfig) -> DataFrame:
     questions = read_table(spark, data_dir, "analyst_questions")
-    symbols = watchlist(spark, data_dir, cfg)
-    # Dashboard per question: one probe per (question, watched symbol) at asked_at.
-    probes = questions.select(
-        F.col("question_id").alias("probe_id"), F.col("asked_at").alias("at"),
-        F.explode(F.array(*[F.lit(s) for s in symbols]) if symbols
-                  else F.array().cast("array<string>")).alias("symbol"))
-    probes = probes.withColumn("key", F.upper("symbol"))
+    probes = board_probes(questions, read_table(spark, data_dir, "instruments").filter(F.col("watched")))
     values = stt.collapse_per_milli(scored)
     found = stt.lookup_as_of(values, probes, cfg.latest_ttl_seconds * 1000, cfg)
-    board = (found.select(F.col("probe_id").alias("question_id"), F.col("p.symbol").alias("symbol"),
+    board = (found.select(F.col("probe_id").alias("moment"), F.col("p.symbol").alias("symbol"),
                           F.col("v.vwap").alias("vwap"), F.col("v.zscore").alias("zscore"))
-             .groupBy("question_id").agg(rp.ordered_text(F.col("symbol"), rp.dashboard_line()).alias("body")))
+             .groupBy("moment").agg(rp.ordered_text(F.col("symbol"), rp.dashboard_line()).alias("body")))
     anomalies = scored.filter(F.col("is_anomalous")).select("trade_time_ms")
     counts = stt.running_count_as_of(
         anomalies, questions.select(F.col("question_id").alias("probe_id"), F.col("asked_at").alias("at")),
@@ -113,8 +107,8 @@ def _grounded_prompts(spark: SparkSession, data_dir: str, scored: DataFrame,
     sections = materialize(signal_sections(stored_signals(spark, data_dir, cfg, scored),
                                            question_scopes(questions), cfg))
     alerts_text = alerts_section(read_table(spark, data_dir, "aml_alerts"))
-    q = (questions.select("question_id", "question", _scope(F.col("symbol")).alias("scope"))
-         .join(board, "question_id", "left")
+    q = (questions.select("question_id", "question", _scope(F.col("symbol")).alias("scope"), "asked_at")
+         .join(board, F.unix_micros("asked_at").eqNullSafe(F.col("moment")), "left")
          .join(counts.select(F.col("probe_id").alias("question_id"), F.col("count").alias("active")),
                "question_id", "left")
          .withColumn("scope_key", F.coalesce("scope", F.lit(""))))
