@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["instruments", "trade_frames", "trade_topic", "trade_archive", "aml_alerts", "audit_log",
-          "alert_requests", "analyst_questions", "model_responses"]
+          "alert_requests", "analyst_questions", "model_responses", "order_accounts", "account_wallets", "trade_reviews"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,7 +14,7 @@ from tradewatch.session import shared_root
 JOBS = [
     trades.score_trades_backfill, trades.score_trades_per_batch, trades.window_statistics,
     trades.rolling_vwap, trades.dedup_trades, trades.duplicate_trade_messages, trades.daily_vwap,
-    trades.busiest_windows, surveillance.wash_trade_candidates, surveillance.learned_anomaly_score,
+    trades.busiest_windows, surveillance.wash_trade_patterns, surveillance.learned_anomaly_score,
     signals.recent_signals, state.lookup_symbols, state.active_alert_count,
     compliance.answer_alert_requests, compliance.compliance_summary, compliance.recent_alerts,
     compliance.daily_compliance_report, ingest.frame_rejection_summary,

@@ -1,4 +1,4 @@
-"""Wash-trade candidates against a brute-force check, and the learned score's order."""
+"""Wash-trade patterns against a brute-force check, and the learned score's order."""
 
 from __future__ import annotations
 
@@ -49,16 +49,16 @@ def brute_force(rows, gap):
     return found
 
 
-def test_wash_candidates_match_brute_force(spark):
+def test_wash_patterns_match_brute_force(spark):
     df = spark.createDataFrame(ROWS, TRADES)
-    got = {(r.trade_id, r.reason) for r in sv.wash_trade_candidates(df, 5_000).collect()}
+    got = {(r.trade_id, r.reason) for r in sv.wash_trade_patterns(df, 5_000).collect()}
     assert got == brute_force(ROWS, 5_000)
     assert (5, "round_trip") in got and (7, "round_trip") not in got and (9, "round_trip") not in got
 
 
-def test_wash_candidates_with_wide_gap(spark):
+def test_wash_patterns_with_wide_gap(spark):
     df = spark.createDataFrame(ROWS, TRADES)
-    got = {(r.trade_id, r.reason) for r in sv.wash_trade_candidates(df, 20_000, SurveillanceConfig()).collect()}
+    got = {(r.trade_id, r.reason) for r in sv.wash_trade_patterns(df, 20_000, SurveillanceConfig()).collect()}
     assert got == brute_force(ROWS, 20_000)
 
 

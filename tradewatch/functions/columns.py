@@ -28,10 +28,24 @@ def window_start_ms(ms: str | Column, window_ms: int) -> Column:
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def millis_to_ts(ms: str | Column) -> Column:
-    """The instant, or NULL outside years 1 to 9999: one absurd time must not stop a job."""
+def usable_ms(ms: str | Column) -> Column:
+    """Epoch milliseconds, or NULL outside years 1 to 9999: one absurd time must not stop a job.
+
+    Every sum or product of trade times goes through this, because a 64-bit
+    time near the limits overflows.
+    """
     m = col(ms)
-    return F.timestamp_millis(F.when(m.between(FIRST_MS, LAST_MS), m))
+    return F.when(m.between(FIRST_MS, LAST_MS), m)
+
+
+def millis_to_ts(ms: str | Column) -> Column:
+    """The instant, or NULL outside years 1 to 9999."""
+    return F.timestamp_millis(usable_ms(ms))
+
+
+def window_end_ms(start_ms: str | Column, window_ms: int) -> Column:
+    """End of the window that begins at ``start_ms``; NULL beyond 64 bits."""
+    return F.try_add(col(start_ms), F.lit(window_ms))
 
 
 def ts_text(ts: str | Column) -> Column:

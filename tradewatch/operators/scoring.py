@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
 from tradewatch.functions.columns import (alert_type, is_anomalous, millis_to_ts, safe_ratio,
-                                          severity, ts_text, window_start_ms, zscore)
+                                          severity, ts_text, window_end_ms, window_start_ms, zscore)
 from tradewatch.operators.joins import number_in_order
 
 STAT_COLUMNS = ["vwap", "price_mean", "price_stddev", "volume_mean", "volume_stddev",
@@ -103,7 +103,7 @@ def score(trades_with_stats: DataFrame, cfg: SurveillanceConfig = DEFAULT,
             .withColumn("severity", severity("price_zscore", cfg))
             .withColumn("alert_type", alert_type("price_zscore", cfg))
             .withColumn("window_start", ts_text(millis_to_ts("window_start_ms")))
-            .withColumn("window_end", ts_text(millis_to_ts(F.try_add("window_start_ms", F.lit(cfg.window_ms)))))
+            .withColumn("window_end", ts_text(millis_to_ts(window_end_ms("window_start_ms", cfg.window_ms))))
             .withColumn("computed_at", F.lit(stamp or run_stamp())))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
+from tradewatch.functions.columns import FIRST_MS, LAST_MS, millis_to_ts, usable_ms
 from tradewatch.operators.joins import join_small, materialize
 
 LATEST_COLUMNS = ["symbol", "vwap", "zscore", "is_anomalous", "updated_at"]
@@ -27,24 +28,33 @@ def _write_order() -> Column:
 
 
 def latest_per_symbol(scored: DataFrame) -> DataFrame:
-    """Last write wins per upper-cased symbol, ordered by (trade time, trade id, offset)."""
+    """Last write wins per upper-cased symbol, ordered by (trade time, trade id, offset).
+
+    ``updated_at`` is NULL when the latest trade's time is no instant (beyond
+    year 9999); such a value counts for no moment in :func:`latest_as_of`.
+    """
     payload = F.struct("vwap", F.col("price_zscore").alias("zscore"), "is_anomalous", "trade_time_ms")
     return (scored.filter(F.col("symbol").isNotNull())
             .groupBy(F.upper("symbol").alias("symbol"))
             .agg(F.max_by(payload, _write_order()).alias("s"))
             .select("symbol", "s.vwap", "s.zscore", "s.is_anomalous",
-                    F.timestamp_millis("s.trade_time_ms").alias("updated_at")))
+                    millis_to_ts("s.trade_time_ms").alias("updated_at")))
 
 
 def _as_of_micros(as_of) -> Column:
     return F.unix_micros(F.lit(as_of).cast("timestamp"))
 
 
+def _traded_by(as_of) -> Column:
+    """Whether a trade's time is at or before ``as_of``, compared in whole milliseconds."""
+    return F.col("trade_time_ms") <= F.unix_millis(F.lit(as_of).cast("timestamp"))
+
+
 def latest_as_of(scored: DataFrame, as_of, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """Latest value per symbol written at or before ``as_of`` and still live."""
     at = _as_of_micros(as_of)
     ttl_us = cfg.latest_ttl_seconds * 1_000_000
-    upto = scored.filter(F.col("trade_time_ms") * 1000 <= at)
+    upto = scored.filter(_traded_by(as_of))
     return (latest_per_symbol(upto)
             .filter(F.unix_micros("updated_at") > at - F.lit(ttl_us)))
 
@@ -53,7 +63,7 @@ def active_alert_count(scored: DataFrame, as_of=None) -> DataFrame:
     """One row: anomalies ever scored up to ``as_of`` (all when None)."""
     cond = F.col("is_anomalous")
     if as_of is not None:
-        cond = cond & (F.col("trade_time_ms") * 1000 <= _as_of_micros(as_of))
+        cond = cond & _traded_by(as_of)
     return scored.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("active_alerts"))
 
 
@@ -115,7 +125,7 @@ def lookup_as_of(values: DataFrame, probes: DataFrame, ttl_ms: int,
                            (F.struct(*extra) if extra else F.lit(None).cast("boolean")).alias("p"))
     ttl_us = ttl_ms * 1000
     slice_of_ms = F.floor(F.col("trade_time_ms") / F.lit(ttl_ms)).cast("long")
-    vals = (values
+    vals = (values.filter(usable_ms("trade_time_ms").isNotNull())
             .withColumn("_slice", F.explode(F.array(slice_of_ms, slice_of_ms + 1)))
             .select("key", "_slice", (F.col("trade_time_ms") * 1000).alias("_t"), F.lit(0).alias("_kind"),
                     F.struct(F.col("v"), F.col("trade_time_ms").alias("ms")).alias("_val"),
@@ -136,7 +146,7 @@ def lookup_as_of(values: DataFrame, probes: DataFrame, ttl_ms: int,
     return found.select(
         "probe_id", "key", "at", "p",
         F.when(live, F.col("_last.v")).alias("v"),
-        F.when(live, F.timestamp_millis("_last.ms")).alias("updated_at"))
+        F.when(live, millis_to_ts("_last.ms")).alias("updated_at"))
 
 
 def running_count_as_of(event_ms: DataFrame, probes: DataFrame, slice_ms: int,
@@ -148,7 +158,9 @@ def running_count_as_of(event_ms: DataFrame, probes: DataFrame, slice_ms: int,
     (one small row per slice); the probe's own slice is counted by one task.
     """
     slice_us = slice_ms * 1000
-    ev = (event_ms.groupBy("trade_time_ms").agg(F.count(F.lit(1)).alias("_w"))
+    # Absurd times count as before or after everything else.
+    ms = F.greatest(F.lit(FIRST_MS), F.least(F.lit(LAST_MS), "trade_time_ms"))
+    ev = (event_ms.groupBy(ms.alias("trade_time_ms")).agg(F.count(F.lit(1)).alias("_w"))
           .select(F.floor(F.col("trade_time_ms") / F.lit(slice_ms)).cast("long").alias("_slice"),
                   (F.col("trade_time_ms") * 1000).alias("_t"), F.lit(0).alias("_kind"), "_w",
                   F.lit(None).cast("long").alias("probe_id"), F.lit(None).cast("timestamp").alias("at")))

@@ -1,7 +1,7 @@
-"""Wash-trade candidates and a learned anomaly score.
+"""Wash-trade patterns and a learned anomaly score.
 
-Wash trading puts the same party on both sides of a trade.  The feed carries
-order ids but no account ids, so three observable signatures are flagged:
+Wash trading puts the same party on both sides of a trade.  Where the accounts
+behind orders are unknown, three signatures can still be observed:
 
 * ``self_match``: the buyer and seller order of a trade are the same order;
 * ``order_on_both_sides``: an order id that buys in one trade sells in
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
 from tradewatch.operators.joins import join_small
+from tradewatch.operators.sliding import floor_divide
 
 WASH_COLUMNS = ["symbol", "trade_id", "msg_offset", "trade_time_ms", "price", "quantity",
                 "is_buyer_maker", "reason", "related_trade_id", "gap_ms"]
@@ -38,7 +39,7 @@ def _flag(df: DataFrame, reason: str) -> DataFrame:
                      F.lit(None).cast("long").alias("gap_ms"))
 
 
-def wash_trade_candidates(trades: DataFrame, max_gap_ms: int = 5_000,
+def wash_trade_patterns(trades: DataFrame, max_gap_ms: int = 5_000,
                           cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """Flag trades (one row per trade and reason) that look like wash trades.
 
@@ -62,8 +63,8 @@ def wash_trade_candidates(trades: DataFrame, max_gap_ms: int = 5_000,
                          & F.col("quantity").isNotNull() & ~F.isnan("price") & ~F.isnan("quantity")
                          & F.col("is_buyer_maker").isNotNull())
     width = max(cfg.time_slice_ms, max_gap_ms)
-    own = F.floor(F.col("trade_time_ms") / F.lit(width)).cast("long")
-    near_end = (F.col("trade_time_ms") - own * width) >= F.lit(width - max_gap_ms)
+    own = floor_divide("trade_time_ms", width)
+    near_end = F.pmod("trade_time_ms", F.lit(width)) >= F.lit(width - max_gap_ms)
     sliced = shaped.select("*", own.alias("_own"),
                            F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own)))
                            .alias("_slice"))

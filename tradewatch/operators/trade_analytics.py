@@ -48,14 +48,11 @@ def duplicate_trade_messages(decoded_with_value: DataFrame) -> DataFrame:
 
 def late_trade_report(decoded: DataFrame, cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
     """Records appended at or after the end of their trade's window."""
-    end_ms = window_start_ms("trade_time_ms", cfg.window_ms) + F.lit(cfg.window_ms)
-    return (decoded.filter(F.col("trade_time_ms").isNotNull())
-            .withColumn("_end_ms", end_ms)
-            .filter(F.unix_micros("msg_time") >= F.col("_end_ms") * 1000)
+    end_ms = F.try_add("trade_time_ms", F.lit(cfg.window_ms) - F.pmod("trade_time_ms", F.lit(cfg.window_ms)))
+    return (decoded.withColumn("_end_ms", end_ms)
+            .filter(F.unix_millis("msg_time") >= F.col("_end_ms"))
             .select("msg_offset", "symbol", "trade_id", millis_to_ts("_end_ms").alias("window_end"),
-                    "msg_time",
-                    F.floor((F.unix_micros("msg_time") - F.col("_end_ms") * 1000) / 1000)
-                    .cast("long").alias("lateness_ms")))
+                    "msg_time", F.try_subtract(F.unix_millis("msg_time"), "_end_ms").alias("lateness_ms")))
 
 
 def check_notional_values(decoded: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
@@ -154,7 +151,7 @@ def ingest_latency_percentiles(decoded: DataFrame, accuracy: int = 10_000) -> Da
     ``percentile_approx`` merges fixed-size quantile sketches, so a hot
     symbol costs the same memory as a quiet one.
     """
-    delay = F.floor((F.unix_micros("msg_time") - F.col("trade_time_ms") * 1000) / 1000).cast("long")
+    delay = F.try_subtract(F.unix_millis("msg_time"), "trade_time_ms")
     qs = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
     return (decoded.filter(F.col("symbol").isNotNull() & F.col("trade_time_ms").isNotNull())
             .groupBy(F.upper("symbol").alias("symbol"))

@@ -19,8 +19,9 @@ def jobs() -> dict[str, Job]:
                  "duplicate_trade_messages", "late_trade_report", "check_notional_values", "daily_vwap",
                  "rolling_vwap", "busiest_windows", "anomaly_rate_by_symbol_hour",
                  "ingest_latency_percentiles"],
-        surveillance: ["wash_trade_candidates", "learned_anomaly_score", "missing_trade_ranges",
-                       "resolve_account_parties"],
+        surveillance: ["wash_trade_candidates", "wash_trade_patterns", "learned_anomaly_score",
+                       "missing_trade_ranges", "resolve_account_parties", "party_risk_profile",
+                       "regulatory_threshold_breaches", "alert_evidence_export", "tune_alert_threshold"],
         signals: ["publish_signal_messages", "store_anomaly_signals", "recent_signals", "derive_aml_alerts",
                   "archive_raw_trades"],
         state: ["latest_signal_per_symbol", "latest_state_ttl", "active_alert_count", "risk_dashboard",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
+from tradewatch.functions.columns import millis_to_ts, window_end_ms
 from tradewatch.operators import store as st
 from tradewatch.operators import trade_analytics as ta
 from tradewatch.operators.ranking import top_n
@@ -58,7 +59,7 @@ def stored_signals(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig =
     ``computed_at`` is the window end, so reads are reproducible.  ``scored``
     reuses an already scored topic."""
     scored = scored if scored is not None else scored_topic(spark, data_dir, cfg)
-    window_end = F.timestamp_millis(F.col("window_start_ms") + cfg.window_ms)
+    window_end = millis_to_ts(window_end_ms("window_start_ms", cfg.window_ms))
     anomalies = scored.filter(F.col("is_anomalous"))
     good, _ = st.split_valid(st.conform_risk_signals(anomalies, F.col("trade_id"), window_end, cfg))
     return good

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
-from tradewatch.functions.columns import millis_to_ts
+from tradewatch.functions.columns import millis_to_ts, window_end_ms
 from tradewatch.operators import decode as dec
 from tradewatch.operators import scoring as sc
 from tradewatch.operators import trade_analytics as ta
@@ -52,7 +52,7 @@ def with_scored(spark: SparkSession, data_dir: str, build, cfg: SurveillanceConf
 
 def newest_trade_time(scored: DataFrame):
     """Newest trade time among scored trades (one scalar aggregate)."""
-    return scored.agg(F.max(F.timestamp_millis("trade_time_ms"))).first()[0]
+    return scored.agg(F.max(millis_to_ts("trade_time_ms"))).first()[0]
 
 
 def scored_per_batch(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT,
@@ -72,7 +72,7 @@ def window_statistics(spark: SparkSession, data_dir: str,
     trades = sc.scorable_trades(decoded_topic(spark, data_dir), cfg)
     return sc.window_statistics(trades).select(
         "symbol", millis_to_ts("window_start_ms").alias("window_start"),
-        millis_to_ts(F.col("window_start_ms") + cfg.window_ms).alias("window_end"),
+        millis_to_ts(window_end_ms("window_start_ms", cfg.window_ms)).alias("window_end"),
         *sc.STAT_COLUMNS)
 
 

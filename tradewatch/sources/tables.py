@@ -42,6 +42,7 @@ SCHEMAS: dict[str, str] = {
         "output_tokens int, error string"),
     "order_accounts": "order_id bigint, account_id bigint",
     "account_wallets": "account_id bigint, wallet string, linked_at timestamp",
+    "trade_reviews": "review_id bigint, symbol string, trade_id bigint, verdict string, reviewed_at timestamp",
 }
 
 
