@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm import (exact_dedup, host_reputation, language_model, mixing, outliers, packing, secret_scan,
-                            sharding, simhash, toxicity)
+from tradewatch.llm import (exact_dedup, host_reputation, language_model, manifest, mixing, outliers, packing, pieces,
+                            secret_scan, sharding, simhash, spelling, toxicity)
 from tradewatch.llm.rows import id_bucket, text_bytes, word_count
 from tradewatch.operators.joins import materialize
 
@@ -22,6 +22,7 @@ URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
              ("com/fr/", "allow"), ("com/de/", "block"))
 TOXIC_FROM = 0.3
 BASE_SECRETS = ("assign", "access", "hex")
+UPPER, LOWER = (bytes(range(a, a + 26)).decode() for a in b"Aa")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +106,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, checked after a fifth of the texts lost their capitals."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = F.when(id_bucket("doc_id", 5) == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    return manifest.verify_documents(docs, found)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of six letters or more with their more frequent spelling; one in 199 is misspelt on purpose."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    words = spelling.count_words(docs, min_length=6, min_count=5, misspell=spelling.drop_characters(199))
+    return spelling.group_variants(words)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text they decode to."""
+    model = pieces.default_model()
+    encoded = pieces.encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
+    listed = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                            F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return pieces.decode_pieces(listed, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
