@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from sentencepiece import SentencePieceProcessor
@@ -40,11 +41,10 @@ def test_character_maps_equal_the_library(rule):
     encoder = pieces.Encoder.__new__(pieces.Encoder)
     encoder._map, encoder._dummy_prefix = pieces.CharacterMap(dict(pieces._fields(spec))[pieces.CHARACTER_MAP]), False
     for text in [t for t in TEXTS if t] + _random_texts() + ["ǅ Å Å ｶﾞ ｶ ㌔ ½ ﷺ　x"]:
-        normal, source = encoder.normalize(text.encode(), first=True)
+        normal, source = encoder.normalize(text.encode())
         assert normal.decode() == library.normalize(text).replace(" ", pieces.MARK), text
-        assert len(source) == len(normal) + 1 and source == sorted(source) and source[-1] == len(text.encode())
-    entries = dict(encoder._map.entries())
-    assert entries["Ａ".encode()] in (b"A", b"a") and all(encoder._map.replace_at(a, 0)[0] == len(a) for a in list(entries)[:500])
+        assert len(source) == len(normal) + 1 and (np.diff(source) >= 0).all() and source[-1] == len(text.encode())
+    assert encoder.normalize("Ａ".encode())[0] in (b"A", b"a")
 
 
 def test_no_documents(spark):

@@ -5,8 +5,8 @@ the longest entry that fits is replaced, and each byte written remembers the
 byte of the text it stands for.  Pieces are spans of the normalized text, and
 that record projects them back to byte spans of the original.
 
-Merges never reach over the beginning of a new word, so a word is normalized,
-encoded and aligned once per process and then looked up.
+The library only merges characters into pieces; it gets text that is already
+normalized.
 """
 
 from __future__ import annotations
@@ -17,13 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"  # stands for a space in pieces
-REMEMBERED = 400_000
 BATCH_BYTES = 4 << 20
 
 #: Fields of the model file: its pieces and its normalizer, and what these hold.
@@ -98,18 +96,6 @@ class CharacterMap:
             return None
         return found[0], self._texts[found[1]:self._texts.index(b"\0", found[1])]
 
-    def entries(self) -> Iterator[tuple[bytes, bytes]]:
-        """All texts that are replaced, with their replacements."""
-        open_nodes = [(0, b"")] if self._units else []
-        while open_nodes:
-            node, text = open_nodes.pop()
-            for byte in range(1, 256):
-                step = self._step(node, byte)
-                if step:
-                    open_nodes.append((step[0], text + bytes([byte])))
-                    if step[1] is not None:
-                        yield open_nodes[-1][1], self._texts[step[1]:self._texts.index(b"\0", step[1])]
-
 
 class Encoder:
     """Piece ids of texts with the byte span of each piece."""
@@ -124,81 +110,49 @@ class Encoder:
                 compiled = spec.get(CHARACTER_MAP, b"")
                 self._dummy_prefix, trims, escapes = (bool(spec.get(k, 1)) for k in (DUMMY_PREFIX, TRIM_SPACES, ESCAPE_SPACES))
         kinds = [p[PIECE_KIND] for p in pieces]
-        texts = [p[PIECE_TEXT].decode() for p in pieces]
-        if trims or not escapes or USER_KIND in kinds or BYTE_KIND not in kinds or any(MARK in t.lstrip(MARK) for t in texts):
-            raise ValueError("needs a model that keeps and marks spaces, has byte pieces and no words across spaces or of users")
-        self._sizes = [0 if k == BYTE_KIND else len(t.encode()) for k, t in zip(kinds, texts, strict=True)]
-        self._map = CharacterMap(compiled)
+        if trims or not escapes or USER_KIND in kinds or BYTE_KIND not in kinds:
+            raise ValueError("needs a model that keeps and marks spaces, has byte pieces and none of users")
+        self._is_byte = np.array([k == BYTE_KIND for k in kinds])
+        self._sizes = np.where(self._is_byte, 1, [len(p[PIECE_TEXT]) for p in pieces])
+        self._map = CharacterMap(compiled) if compiled else None
         # The library gets text that is normalized already.
         as_it_is = b"".join([_field(1, b"identity"), _field(CHARACTER_MAP, b""), _field(DUMMY_PREFIX, False)])
         self._merge = SentencePieceProcessor(model_proto=model + _field(NORMALIZER, as_it_is)).encode
-        self._words = self._word_pattern()
-        self._known: dict[str, tuple[bytes, bytes, bytes, int]] = {}
-        self._first: dict[str, tuple[bytes, bytes, bytes, int]] = {}
-
-    def _word_pattern(self) -> regex.Pattern:
-        """Cuts a text where a space begins, if no entry of the map reaches over such a place."""
-        spaces = {" ", MARK}
-        entries = [(a.decode(), b.decode()) for a, b in self._map.entries()]
-        spaces |= {a for a, b in entries if set(b) & {" ", MARK}}
-        if any(len(s) > 1 for s in spaces) or any(set(a[1:]) & spaces for a, _ in entries):
-            return regex.compile(r"(?s).+")
-        gap = "".join(map(regex.escape, sorted(spaces)))
-        return regex.compile(f"[{gap}]*[^{gap}]+|[{gap}]+")
-
-    def normalize(self, text: bytes, first: bool) -> tuple[bytes, list[int]]:
+
+    def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalized text, and for each of its bytes, and its end, the byte of ``text`` it stands for."""
         mark = MARK.encode()
-        out, source, at = [mark] if first and self._dummy_prefix else [], [], 0
-        source += [0] * len(mark) * len(out)
-        while at < len(text):
-            size, new = self._map.replace_at(text, at) or (0, b"")
-            if not size:  # one character as it is
-                size = character_bytes(text[at])
-                new = text[at:at + size]
-            new = new.replace(b" ", mark)
-            out.append(new)
-            source += [at] * len(new)
-            at += size
-        return b"".join(out), [*source, at]
-
-    def _encode_word(self, word: str, first: bool) -> tuple[bytes, bytes, bytes, int]:
-        raw = word.encode()
-        text, source = self.normalize(raw, first)
-        ids = self._merge(text.decode())
-        starts, ends, at, bytes_seen = [], [], 0, 0
-        for i in ids:
-            size = self._sizes[i]
-            if not size:  # only the last byte piece of a character covers it
-                bytes_seen += 1
-                if bytes_seen == character_bytes(text[at]):
-                    size, bytes_seen = bytes_seen, 0
-            starts.append(source[at])
-            at += size
-            ends.append(source[at])
-        return tuple(np.array(c, np.int32).tobytes() for c in (ids, starts, ends)) + (len(raw),)
+        if self._map:
+            out, sizes, at = [], [], 0
+            while at < len(text):
+                size, new = self._map.replace_at(text, at) or (0, b"")
+                if not size:  # one character as it is
+                    size = character_bytes(text[at])
+                    new = text[at:at + size]
+                out.append(new.replace(b" ", mark))
+                sizes += [len(out[-1]), *[0] * (size - 1)]
+                at += size
+            normal = b"".join(out)
+        else:  # an empty map replaces nothing but spaces
+            normal, sizes = text.replace(b" ", mark), np.where(np.frombuffer(text, np.uint8) == 32, len(mark), 1)
+        source = np.append(np.repeat(np.arange(len(text), dtype=np.int32), sizes), np.int32(len(text)))
+        if self._dummy_prefix and text:
+            return mark + normal, np.append(np.zeros(len(mark), np.int32), source)
+        return normal, source
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(ids, starts, ends)`` of a text; an empty one has none."""
-        words, known = self._words.findall(text), self._known
-        if not words:
-            return (np.zeros(0, np.int32),) * 3
-        if len(known) > REMEMBERED:
-            known.clear()
-            self._first.clear()
-        head = self._first.get(words[0]) or self._first.setdefault(words[0], self._encode_word(words[0], True))
-        found = [head]
-        try:
-            found += [known[w] for w in words[1:]]
-        except KeyError:
-            for w in words[1:]:
-                if w not in known:
-                    known[w] = self._encode_word(w, False)
-            found += [known[w] for w in words[1:]]
-        ids, starts, ends, sizes = zip(*found, strict=True)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begin = np.repeat(np.cumsum([0, *sizes[:-1]]).astype(np.int32), counts)
-        return tuple(np.frombuffer(b"".join(c), np.int32) + (0 if c is ids else begin) for c in (ids, starts, ends))
+        normal, source = self.normalize(text.encode())
+        ids = self._merge(normal.decode(), return_type="numpy")
+        ends = np.cumsum(self._sizes[ids])
+        starts = ends - self._sizes[ids]
+        single = np.flatnonzero(self._is_byte[ids])
+        if len(single):  # of a character in byte pieces, the last one has the span
+            first = np.flatnonzero(np.frombuffer(normal + b" ", np.uint8) & 0xC0 != 0x80)
+            at = np.searchsorted(first, starts[single], side="right")
+            ends[single] = np.where(ends[single] == first[at], first[at], first[at - 1])
+            starts[single] = first[at - 1]
+        return ids.astype(np.int32), source[starts], source[ends]
 
 
 _ENCODERS: dict[bytes, Encoder] = {}
@@ -206,7 +160,7 @@ _DECODERS: dict[bytes, SentencePieceProcessor] = {}
 
 
 def _shared(made: dict, model: bytes, make):
-    """One per process, so that later tasks find the words of earlier ones."""
+    """One per process: reading a model takes longer than a small task."""
     if model not in made:
         made.clear()
         made[model] = make(model)
