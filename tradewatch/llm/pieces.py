@@ -112,8 +112,11 @@ class Encoder:
         kinds = [p[PIECE_KIND] for p in pieces]
         if trims or not escapes or USER_KIND in kinds or BYTE_KIND not in kinds:
             raise ValueError("needs a model that keeps and marks spaces, has byte pieces and none of users")
-        self._is_byte = np.array([k == BYTE_KIND for k in kinds])
-        self._sizes = np.where(self._is_byte, 1, [len(p[PIECE_TEXT]) for p in pieces])
+        texts = [p[PIECE_TEXT] for p in pieces]
+        is_byte = np.array([k == BYTE_KIND for k in kinds])
+        self._is_part = is_byte & np.array([t >= b"<0x80>" for t in texts])  # bytes of longer characters
+        self._sizes = np.where(is_byte, 1, [len(t) for t in texts])
+        self._text_sizes = np.where(is_byte, 1, [len(t.replace(MARK.encode(), b" ")) for t in texts])
         self._map = CharacterMap(compiled) if compiled else None
         # The library gets text that is normalized already.
         as_it_is = b"".join([_field(1, b"identity"), _field(CHARACTER_MAP, b""), _field(DUMMY_PREFIX, False)])
@@ -142,17 +145,31 @@ class Encoder:
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(ids, starts, ends)`` of a text; an empty one has none."""
-        normal, source = self.normalize(text.encode())
-        ids = self._merge(normal.decode(), return_type="numpy")
-        ends = np.cumsum(self._sizes[ids])
-        starts = ends - self._sizes[ids]
-        single = np.flatnonzero(self._is_byte[ids])
-        if len(single):  # of a character in byte pieces, the last one has the span
-            first = np.flatnonzero(np.frombuffer(normal + b" ", np.uint8) & 0xC0 != 0x80)
-            at = np.searchsorted(first, starts[single], side="right")
-            ends[single] = np.where(ends[single] == first[at], first[at], first[at - 1])
-            starts[single] = first[at - 1]
-        return ids.astype(np.int32), source[starts], source[ends]
+        if self._map or MARK in text:
+            normal, source = self.normalize(text.encode())
+            ids = self._merge(normal.decode(), return_type="numpy")
+            starts, ends = self._measure(ids, self._sizes, normal)
+            return ids.astype(np.int32), source[starts], source[ends]
+        # Only spaces are written differently, so pieces can be measured on the text itself.
+        begun = " " + text if self._dummy_prefix and text else text
+        ids = self._merge(begun.replace(" ", MARK), return_type="numpy")
+        starts, ends = self._measure(ids, self._text_sizes, begun)
+        if len(begun) > len(text):
+            starts, ends = np.maximum(starts - 1, 0), ends - 1
+        return ids.astype(np.int32), starts.astype(np.int32), ends.astype(np.int32)
+
+    def _measure(self, ids: np.ndarray, sizes: np.ndarray, text: str | bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece begins and ends; of a character in several byte pieces, the last one has its span."""
+        ends = np.cumsum(sizes[ids])
+        starts = ends - sizes[ids]
+        parts = np.flatnonzero(self._is_part[ids])
+        if len(parts):
+            raw = text if isinstance(text, bytes) else text.encode()
+            first = np.flatnonzero(np.frombuffer(raw + b" ", np.uint8) & 0xC0 != 0x80)
+            at = np.searchsorted(first, starts[parts], side="right")
+            ends[parts] = np.where(ends[parts] == first[at], first[at], first[at - 1])
+            starts[parts] = first[at - 1]
+        return starts, ends
 
 
 _ENCODERS: dict[bytes, Encoder] = {}
