@@ -58,6 +58,15 @@ def analyst_query_events(envelopes: DataFrame) -> DataFrame:
     return query.unionByName(response)
 
 
+def report_events(reports: DataFrame) -> DataFrame:
+    """One event per drafted report, by its reference."""
+    reference = "report_reference_id"
+    return reports.select(
+        reference, F.lit("STR_DRAFTED").alias("event_type"), F.lit(None).cast("string").alias("alert_id"), F.lit("system").alias("actor"),
+        F.concat(F.lit("Drafted report "), reference).alias("action"), F.to_json(F.struct("party_id", "trades")).alias("metadata"),
+        F.col("drafted_at").alias("created_at"))
+
+
 def stored_metadata(c: str = "metadata") -> Column:
     """Metadata as stored: NULL when absent or an empty object."""
     return F.when(has_metadata(c), F.col(c))

@@ -1,12 +1,14 @@
-"""Connected components of a link table, as rounds of joins and aggregates.
+"""Connected components of link tables, as rounds of joins and aggregates.
 
-Each round connects every node's larger neighbours to its smallest one, then
+For links that point both ways, each round connects every node's larger neighbours to its smallest one, then
 every node and its smaller neighbours to the smallest of them.  Chains shrink
 by about half a round, and components end as stars around their smallest node.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,52 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = now.select(F.col("b").alias("node")).unionByName(selves).distinct()
     alone = roots.join(found.select("node"), "node", "left_anti")
     return found.unionByName(alone.select("node", F.col("node").alias("component")))
+
+
+def _lowest_source(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``(group, node, low)``: the smallest node that leads to each node, itself included.
+
+    Besides what its neighbours know, a node takes over what is known of its
+    own lowest source, so ways are covered in steps that double.
+    """
+    key = [*group, "node"]
+    ends = links.select(*group, F.col("a").alias("node")).unionByName(links.select(*group, F.col("b").alias("node")))
+    low, mark = materialize(ends.distinct().withColumn("low", F.col("node"))), None
+    while True:
+        heard = links.join(low.withColumnRenamed("node", "a"), [*group, "a"]).select(*group, F.col("b").alias("node"), "low")
+        near = materialize(heard.unionByName(low).groupBy(*key).agg(F.min("low").alias("low")))
+        further = near.select(*group, F.col("node").alias("low"), F.col("low").alias("lower"))
+        low = materialize(near.join(further, [*group, "low"]).select(*key, F.col("lower").alias("low")))
+        seen = low.agg(F.bit_xor(F.xxhash64(*key, "low"))).first()[0]
+        if seen == mark:
+            return low
+        mark = seen
+
+
+def strong_components(links: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``(group, node, component)`` for the nodes of ``links (group, a, b)`` that lie on a circle.
+
+    Links lead from ``a`` to ``b`` and stay within their group.  Two nodes are
+    in one component when each leads to the other; ``component`` is its
+    smallest node.  In each round every node learns the smallest node that
+    leads to it and the smallest one it leads to.  Where they agree a component
+    is found; nodes that differ in either are never in one, so only links
+    between equal ones go on.
+    """
+    names = [*group, "node"]
+    left = materialize(links.filter(F.col("a") != F.col("b")).select(*group, "a", "b").distinct())
+    found = None
+    while left.limit(1).count():
+        back = left.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))
+        labels = materialize(_lowest_source(left, group).withColumnRenamed("low", "source")
+                             .join(_lowest_source(back, group).withColumnRenamed("low", "target"), names))
+        whole = labels.filter(F.col("source") == F.col("target")).select(*names, F.col("source").alias("component"))
+        found = whole if found is None else found.unionByName(whole)
+        open_nodes = labels.filter(F.col("source") != F.col("target"))
+        start = open_nodes.withColumnRenamed("node", "a")
+        end = open_nodes.withColumnRenamed("node", "b")
+        left = materialize(left.join(start, [*group, "a"]).join(end, [*group, "b", "source", "target"]).select(*group, "a", "b"))
+    if found is None:
+        return left.select(*group, F.col("a").alias("node"), F.col("b").alias("component"))
+    sizes = found.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
+    return found.join(sizes, [*group, "component"]).select(*names, "component")

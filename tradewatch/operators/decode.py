@@ -46,6 +46,11 @@ def _given_as_text(name: str) -> Column:
 ORDER_ID_FIELDS = "buyer_order_id bigint, seller_order_id bigint"
 
 
+def is_readable(value: str = "msg_value") -> Column:
+    """Whether a message is a JSON object, so that it can be decoded."""
+    return F.coalesce(F.col(value).rlike(r"^\s*\{") & is_one_json_value(value), F.lit(False))
+
+
 def decode_trade_messages(topic: DataFrame, keep: tuple[str, ...] = (),
                           with_order_ids: bool = False) -> DataFrame:
     """One typed row per topic record, with ``trade_time`` as a timestamp.

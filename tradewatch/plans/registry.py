@@ -21,7 +21,8 @@ def jobs() -> dict[str, Job]:
                  "ingest_latency_percentiles"],
         surveillance: ["wash_trade_candidates", "wash_trade_patterns", "learned_anomaly_score",
                        "missing_trade_ranges", "resolve_account_parties", "party_risk_profile",
-                       "regulatory_threshold_breaches", "alert_evidence_export", "tune_alert_threshold"],
+                       "regulatory_threshold_breaches", "alert_evidence_export", "tune_alert_threshold",
+                       "wash_trade_rings", "party_behaviour_changes", "str_report_drafts", "replay_failed_trades"],
         signals: ["publish_signal_messages", "store_anomaly_signals", "recent_signals", "derive_aml_alerts",
                   "archive_raw_trades"],
         state: ["latest_signal_per_symbol", "latest_state_ttl", "active_alert_count", "risk_dashboard",
@@ -36,6 +37,6 @@ def jobs() -> dict[str, Job]:
         ingest: ["ingest_exchange_frames", "quarantine_bad_frames", "frame_rejection_summary",
                  "publish_trade_messages"],
         streams: ["score_trade_stream", "derive_alerts_stream", "latest_state_stream", "ingest_frames_stream",
-                  "archive_trades_stream", "watermarked_stream_scoring"],
+                  "archive_trades_stream", "watermarked_stream_scoring", "silent_symbols_stream"],
     }
     return {n: getattr(m, n) for m in modules for n in names[m]}
