@@ -135,6 +135,7 @@ def test_archive_stream_keeps_the_earliest_copy_of_any_batch(spark, tmp_path):
     base = spark.createDataFrame([], ARCHIVE_SCHEMA)
     kept = {r.trade_id: float(r.price) for r in sing.archive_table(base, str(tmp_path / "out")).collect()}
     assert kept == {1: 20.0, 2: 20.0}
+    assert list((tmp_path / "out" / "checkpoint" / "state").rglob("*.zip"))  # written by the store on disk
 
 
 def test_streamed_alert_comes_from_the_first_anomaly(spark, sf001, tmp_path):

@@ -7,6 +7,9 @@ nothing is lost (the checkpoint has not committed it) and nothing repeats.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from tradewatch.sources import sinks
 from tradewatch.sources.tables import schema_of
 
 INGEST_COLUMNS = ["frame_id", *ig.TRADE_COLUMNS]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_landed_stream(spark: SparkSession, table: str, source: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -89,20 +93,34 @@ def archive_table(base: DataFrame, out: str) -> DataFrame:
     return base.unionByName(added.select(*st.ARCHIVE_COLUMNS))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_archive_stream(stream: DataFrame, out: str, first_id: int, min_offset: int,
                        cfg: SurveillanceConfig = DEFAULT, processing_time: str | None = None):
     """Keep the archive current from the topic.
 
     Spark's keyed state holds the earliest copy of every trade, so copies are
     compared however many batches lie between them, and no batch reads what
-    earlier ones stored.  ``archive_table`` reads the result.
+    earlier ones stored.  The state grows with the topic, so it is kept on the
+    executors' disks and in the checkpoint, not in memory.  ``archive_table``
+    reads the result.
     """
     earliest = ta.dedup_trades(dec.decode_trade_messages(stream))
     writer = (earliest.writeStream.outputMode("update")
               .foreachBatch(archive_handler(out, first_id, min_offset, cfg))
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_on_disk(stream.sparkSession):  # a query keeps the settings it starts with
+        query = writer.start()
     if not processing_time:
         query.awaitTermination()
     return query
