@@ -1,4 +1,4 @@
-"""Wash-trade patterns against a brute-force check, and the learned score's order."""
+"""Wash-trade patterns against a brute-force check."""
 
 from __future__ import annotations
 
@@ -60,14 +60,3 @@ def test_wash_patterns_with_wide_gap(spark):
     df = spark.createDataFrame(ROWS, TRADES)
     got = {(r.trade_id, r.reason) for r in sv.wash_trade_patterns(df, 20_000, SurveillanceConfig()).collect()}
     assert got == brute_force(ROWS, 20_000)
-
-
-def test_learned_score_is_monotone(spark):
-    hist = spark.createDataFrame([("AAA", float(i % 7) / 2, 5) for i in range(700)],
-                                 "symbol string, price_zscore double, trade_count int")
-    model = sv.normal_zscore_model(hist)
-    probe = spark.createDataFrame([("AAA", 0.1), ("AAA", 1.6), ("AAA", 3.1), ("ZZZ", 3.1), ("AAA", None)],
-                                  "symbol string, z double")
-    scored = {(r.symbol, r.z): r.anomaly_score for r in sv.score_against_model(probe, "z", model).collect()}
-    assert scored[("AAA", 0.1)] < scored[("AAA", 1.6)] < scored[("AAA", 3.1)]
-    assert scored[("ZZZ", 3.1)] is not None and scored[("AAA", None)] is None

@@ -1,4 +1,4 @@
-"""Wash-trade patterns and a learned anomaly score.
+"""Trades that look like wash trades by their shape.
 
 Wash trading puts the same party on both sides of a trade.  Where the accounts
 behind orders are unknown, three signatures can still be observed:
@@ -11,12 +11,6 @@ behind orders are unknown, three signatures can still be observed:
   same symbol, price and quantity with the opposite aggressor side.  Each
   trade is paired only with its nearest predecessor of the same shape, found
   with ``lag`` inside fixed time slices, so no group is expanded into pairs.
-
-The learned score models each symbol's trading as a quantile sketch of
-|price z-score| over its scored history (windows of two or more trades, so
-z is informative), with a finer grid in the upper tail where anomalies lie.
-A stored signal or alert scores the share of that history with a smaller
-|z|: 0.5 is ordinary, values near 1 are rarer than almost all trading.
 """
 
 from __future__ import annotations
@@ -25,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT, SurveillanceConfig
-from tradewatch.operators.joins import join_small
 from tradewatch.operators.sliding import floor_divide
 
 WASH_COLUMNS = ["symbol", "trade_id", "msg_offset", "trade_time_ms", "price", "quantity",
@@ -82,42 +75,3 @@ def wash_trade_patterns(trades: DataFrame, max_gap_ms: int = 5_000,
         F.lit("round_trip").alias("reason"), F.col("_prev.trade_id").alias("related_trade_id"),
         (F.col("trade_time_ms") - F.col("_prev.trade_time_ms")).alias("gap_ms"))
     return self_match.unionByName(both_sides).unionByName(round_trip).select(*WASH_COLUMNS)
-
-
-# Quantile levels of the sketch: every 0.1% up to 99.9%, then every 0.001%.
-QUANTILES = [i / 1000 for i in range(1, 1000)] + [0.999 + i / 100_000 for i in range(1, 100)]
-
-
-def normal_zscore_model(scored: DataFrame, accuracy: int = 100_000) -> DataFrame:
-    """Per upper-cased symbol (and ``*`` for all symbols): quantiles of |price
-    z-score| over scored trades in windows of at least two trades."""
-    normal = scored.filter((F.col("trade_count") >= 2) & F.col("price_zscore").isNotNull()
-                           & ~F.isnan("price_zscore")) \
-        .select(F.upper("symbol").alias("symbol"), F.abs("price_zscore").alias("az"))
-    qs = F.percentile_approx("az", QUANTILES, accuracy)
-    per_symbol = normal.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(qs.alias("quantiles"))
-    overall = normal.agg(qs.alias("quantiles")).select(F.lit("*").alias("symbol"), "quantiles")
-    return per_symbol.unionByName(overall)
-
-
-def score_against_model(rows: DataFrame, z_col: str, model: DataFrame,
-                        cfg: SurveillanceConfig = DEFAULT) -> DataFrame:
-    """Add ``anomaly_score`` (decimal(10,6)): the share of the symbol's scored
-    history with a smaller |z| (the all-symbols model when the symbol is new)."""
-    m = model.select(F.col("symbol").alias("_ms"), "quantiles")
-    keyed = rows.withColumn("_ms", F.upper("symbol"))
-    joined = join_small(keyed, m.filter(F.col("_ms") != "*"), "_ms", "left")
-    # The all-symbols model is one fixed-length array: fetch it and inline it.
-    overall = m.filter(F.col("_ms") == "*").first()
-    fallback = (F.array(*[F.lit(x) for x in overall["quantiles"]])
-                if overall is not None and overall["quantiles"] else F.lit(None).cast("array<double>"))
-    qs = F.coalesce(F.col("quantiles"), fallback)
-    az = F.abs(F.col(z_col).cast("double"))
-    levels = F.array(*[F.lit(x) for x in QUANTILES])
-    below = F.size(F.filter(qs, lambda q: q < az))
-    share = F.when(below == 0, F.lit(0.0)).otherwise(F.element_at(levels, below))
-    return (joined.withColumn("anomaly_score",
-                              F.when(az.isNull() | qs.isNull(), F.lit(None))
-                              .when(F.isnan(az), F.lit(1.0))
-                              .otherwise(share).cast("decimal(10,6)"))
-            .drop("_ms", "quantiles"))

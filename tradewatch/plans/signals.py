@@ -54,14 +54,14 @@ def store_anomaly_signals(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stored_signals(spark: SparkSession, data_dir: str, cfg: SurveillanceConfig = DEFAULT,
-                   scored: DataFrame | None = None) -> DataFrame:
+                   scored: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The signal store as the reads see it: ids are trade ids and
     ``computed_at`` is the window end, so reads are reproducible.  ``scored``
-    reuses an already scored topic."""
+    reuses an already scored topic, and ``keep`` names columns of it to carry along."""
     scored = scored if scored is not None else scored_topic(spark, data_dir, cfg)
     window_end = millis_to_ts(window_end_ms("window_start_ms", cfg.window_ms))
     anomalies = scored.filter(F.col("is_anomalous"))
-    good, _ = st.split_valid(st.conform_risk_signals(anomalies, F.col("trade_id"), window_end, cfg))
+    good, _ = st.split_valid(st.conform_risk_signals(anomalies, F.col("trade_id"), window_end, cfg, keep))
     return good
 
 
