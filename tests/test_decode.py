@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tradewatch.operators.decode import decode_trade_messages
 from tradewatch.operators.scoring import score_trades
+from tradewatch.plans import trades
 
 TOPIC = "msg_offset bigint, msg_time timestamp, msg_value string"
 
@@ -46,3 +49,9 @@ def test_only_whole_json_with_typed_values(spark):
     assert rows[4].symbol == "X" and rows[4].price is None
     assert rows[5].trade_time_ms == 9223372036854775807 and rows[5].trade_time is None
     assert score_trades(decode_trade_messages(topic)).filter("msg_offset = 5").first().window_end is None
+
+
+@pytest.mark.parametrize("job", [trades.dedup_trades, trades.window_statistics, trades.daily_vwap])
+def test_each_message_is_parsed_once(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -60,9 +60,11 @@ def decode_trade_messages(topic: DataFrame, keep: tuple[str, ...] = (),
     scoring job does not read.
     """
     schema = _PARSE_SCHEMA + (", " + ORDER_ID_FIELDS if with_order_ids else "")
+    message = F.when(is_one_json_value("msg_value"), F.from_json("msg_value", schema, _JSON_OPTIONS))
+    # Spark copies a projected expression into every filter and column that uses it, but never one
+    # that makes rows: exploding a single element parses each message once.
     parsed = topic.select(
-        "msg_offset", "msg_time", *keep,
-        F.when(is_one_json_value("msg_value"), F.from_json("msg_value", schema, _JSON_OPTIONS)).alias("m"),
+        "msg_offset", "msg_time", *keep, F.explode(F.array(message)).alias("m"),
         *[_given_as_text(c).alias(f"_{c}_text") for c in NUMBER_FIELDS])
 
     def field(c: str):
