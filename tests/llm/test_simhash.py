@@ -72,3 +72,20 @@ def test_dense_groups_are_linked_whole():
     want = {(i, j) for i, j in combinations(range(len(prints)), 2)
             if group[i] == group[j] and int(prints[i] ^ prints[j]).bit_count() <= 2}
     assert got == want and len(want) > 500
+
+
+def test_crowded_nodes_are_divided_without_losing_links(spark):
+    from tradewatch.llm.simhash import link_fingerprints
+    from tradewatch.operators.components import connected_components
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 2**63, 3).astype(np.uint64)
+    flips = np.uint64(1) << rng.integers(0, 40, (500, 5)).astype(np.uint64)
+    prints = np.unique(np.r_[base[rng.integers(0, 3, 500)] ^ np.bitwise_xor.reduce(flips, axis=1), base]).view(np.int64).tolist()
+    distinct = spark.createDataFrame([(p,) for p in prints], "fingerprint bigint")
+    want = _components({p: p & (2**64 - 1) for p in prints}, 2)
+    want = {frozenset(p for p in prints if want[p] == c) for c in set(want.values())}
+    for crowded in (10, 10**6):
+        found = {r["node"]: r["component"] for r in connected_components(link_fingerprints(distinct, 2, crowded)).collect()}
+        got = {frozenset(p for p in prints if found.get(p, p) == c) for c in {found.get(p, p) for p in prints}}
+        assert got == want
+    assert 1 < max(map(len, want)) < len(prints)

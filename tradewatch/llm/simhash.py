@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.llm.rows import LOWER_BYTES, row_hash, text_bytes
@@ -29,6 +29,7 @@ from tradewatch.operators.joins import materialize
 SEED = 42
 FANOUT = 8
 PAIRS_AT_ONCE = 20_000
+CROWDED = 50_000  # fingerprints of one top node that a task takes at once
 
 
 def simhash(text: bytes, shingle_words: int, seed: int = SEED) -> int:
@@ -101,20 +102,22 @@ def close_pairs(group: np.ndarray, fingerprints: np.ndarray, max_bits: int) -> I
             waiting.append((depth - 1, a[near], b[near]))
 
 
+def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give both ends of every pair, with all that share their labels, the lowest label among them."""
+    while len(a):
+        high, low = np.maximum(label[a], label[b]), np.minimum(label[a], label[b])
+        apart = high != low
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, high[apart], low[apart])
+        while (label[label] != label).any():
+            label[:] = label[label]
+
+
 def _link_stars(group: np.ndarray, fingerprints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what close pairs connect, at most one per row."""
+    """Links that connect what close pairs connect, at most one per row; pairs are folded into labels as they are found."""
     label = np.arange(len(group))
-    pairs = list(close_pairs(group, fingerprints, max_bits))
-    if pairs:
-        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
-        while True:
-            low = np.minimum(label[a], label[b])
-            before = label.copy()
-            np.minimum.at(label, a, low)
-            np.minimum.at(label, b, low)
-            label = label[label]
-            if (label == before).all():
-                break
+    for a, b in close_pairs(group, fingerprints, max_bits):
+        _join_labels(label, a, b)
     linked = np.flatnonzero(label != np.arange(len(group)))
     return fingerprints[linked], fingerprints[label[linked]]
 
@@ -151,19 +154,50 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def link_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
+def _finer_masks(mask: int, max_bits: int) -> list[int]:
+    """``mask`` with one more word each; the bits it leaves open are cut so that close fingerprints agree on some word."""
+    open_bits = [i for i in range(64) if not mask >> i & 1]
+    return [mask | sum(1 << int(i) for i in word) for word in np.array_split(open_bits, max_bits + 1)]
+
+
+def _split_crowded(nodes: DataFrame, masks: list[int], max_bits: int, crowded: int) -> DataFrame:
+    """``nodes (mask, shared, fingerprint)`` with each one of more than ``crowded`` fingerprints divided by further bits.
+
+    A node with few open bits is small by itself, so this ends after a few rounds, most often the first.
+    """
+    settled = None
+    while any(1 << 64 - m.bit_count() > crowded and 64 - m.bit_count() > max_bits + 1 for m in masks):
+        full = materialize(nodes.groupBy("mask", "shared").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > crowded).drop("size"))
+        if not full.limit(1).count():
+            break
+        small = nodes.join(full, ["mask", "shared"], "left_anti").select(nodes.columns)
+        settled = small if settled is None else settled.unionByName(small)
+        finer = {m: _finer_masks(m, max_bits) for m in masks}
+        of_mask = F.create_map(*[c for m, f in finer.items() for c in (
+            F.lit(_signed(m)).cast("long"), F.array(*[F.lit(_signed(x)).cast("long") for x in f]))])
+        nodes = _under_masks(nodes.join(full, ["mask", "shared"], "left_semi"), of_mask[F.col("mask")])
+        masks = sorted({x for f in finer.values() for x in f})
+    return nodes if settled is None else settled.unionByName(nodes)
+
+
+def _under_masks(prints: DataFrame, masks: Column) -> DataFrame:
+    return prints.select("fingerprint", F.explode(masks).alias("mask")).select(
+        "mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("shared"), "fingerprint")
+
+
+def link_fingerprints(distinct: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints at most ``max_bits`` apart.
 
     The 64 bits are cut into ``max_bits + 2`` words; close fingerprints agree
-    on two of them at least, and every choice of two is one mask.
+    on two of them at least, and every choice of two is one mask.  Nodes of more
+    than ``crowded`` fingerprints are divided, so that no task gets all of them.
     """
     cuts = np.linspace(0, 64, max_bits + 3).astype(int)
     words = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    masks = F.array(*[F.lit(_signed(a | b)).cast("long") for a, b in combinations(words, 2)])
-    nodes = (distinct.select("fingerprint", F.explode(masks).alias("mask"))
-             .select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("shared"), "fingerprint")
-             .repartition("mask", "shared").sortWithinPartitions("mask", "shared"))
-    return nodes.mapInArrow(_search_nodes(max_bits), "a bigint, b bigint")
+    masks = [a | b for a, b in combinations(words, 2)]
+    nodes = _under_masks(distinct, F.array(*[F.lit(_signed(m)).cast("long") for m in masks]))
+    placed = _split_crowded(nodes, masks, max_bits, crowded).repartition("mask", "shared").sortWithinPartitions("mask", "shared")
+    return placed.mapInArrow(_search_nodes(max_bits), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
