@@ -9,6 +9,7 @@ import pytest
 from tradewatch.operators.decode import decode_trade_messages
 from tradewatch.operators.scoring import score_trades
 from tradewatch.plans import trades
+from tradewatch.sources.tables import read_table
 
 TOPIC = "msg_offset bigint, msg_time timestamp, msg_value string"
 
@@ -55,3 +56,12 @@ def test_only_whole_json_with_typed_values(spark):
 def test_each_message_is_parsed_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def _estimated_bytes(df) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def test_decoded_columns_keep_a_fair_share_of_the_size(spark, sf001):
+    columns = trades.decoded_topic(spark, sf001).select("symbol", "trade_id", "trade_time_ms")
+    assert _estimated_bytes(columns) * 20 > _estimated_bytes(read_table(spark, sf001, "trade_topic"))
