@@ -74,3 +74,8 @@ def test_second_run_adds_nothing(spark, sf001, tmp_path, job):
     held = stored()
     assert first and held and sorted(map(repr, job(spark, sf001, out_dir=str(tmp_path / "o")).collect())) == first
     assert stored() == held
+
+
+def test_tables_of_nodes_are_not_broadcast(spark):
+    found = strong_components(spark.createDataFrame([("x", 1, 2), ("x", 2, 1)], "g string, a bigint, b bigint"), ["g"])
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
