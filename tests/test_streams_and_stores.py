@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tradewatch.operators.store import ARCHIVE_SCHEMA
+from tradewatch.operators.store import ARCHIVE_SCHEMA, conform_alerts, first_anomaly_per_trade, split_valid
 from tradewatch.plans import compliance, ingest, signals, state, streams, trades
 from tradewatch.sources import sinks
 from tradewatch.sources.tables import read_table, schema_of
@@ -59,6 +59,22 @@ def test_alert_stream_one_per_trade(spark, sf001, tmp_path):
     assert alerts.count() == alerts.select("alert_id").distinct().count()
 
 
+@pytest.mark.parametrize("job", [streams.derive_alerts_stream], ids=lambda j: j.__name__)
+def test_backlog_is_taken_many_batches_at_once(spark, sf001, tmp_path, job):
+    job(spark, sf001, out_dir=str(tmp_path / "b"))
+    assert len(list((tmp_path / "b" / "landed").glob("*.parquet"))) > 10
+    assert [p.name for p in (tmp_path / "b" / "checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
+def test_backlog_alerts_come_from_batches_scored_alone(spark, sf001, tmp_path):
+    alerts = streams.derive_alerts_stream(spark, sf001, out_dir=str(tmp_path / "a"))
+    first = first_anomaly_per_trade(trades.scored_per_batch(spark, sf001))
+    replay, _ = split_valid(conform_alerts(first, F.current_timestamp()))
+    columns = [c for c in alerts.columns if c != "created_at"]
+    got = sorted(alerts.select(*columns).collect())
+    assert got and got == sorted(replay.select(*columns).collect())
+
+
 def test_latest_state_stream_matches_batch_view(spark, sf001, tmp_path):
     got = streams.latest_state_stream(spark, sf001, out_dir=str(tmp_path / "l"))
     per_batch = trades.scored_per_batch(spark, sf001)
