@@ -59,7 +59,7 @@ def test_alert_stream_one_per_trade(spark, sf001, tmp_path):
     assert alerts.count() == alerts.select("alert_id").distinct().count()
 
 
-@pytest.mark.parametrize("job", [streams.derive_alerts_stream], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [streams.derive_alerts_stream, streams.latest_state_stream], ids=lambda j: j.__name__)
 def test_backlog_is_taken_many_batches_at_once(spark, sf001, tmp_path, job):
     job(spark, sf001, out_dir=str(tmp_path / "b"))
     assert len(list((tmp_path / "b" / "landed").glob("*.parquet"))) > 10
