@@ -41,13 +41,15 @@ def wash_trade_patterns(trades: DataFrame, max_gap_ms: int = 5_000,
     base = trades.filter(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
     self_match = _flag(base.filter(F.col("buyer_order_id") == F.col("seller_order_id")), "self_match")
 
+    # There are as many orders as trades.  Spark would take them for small, by the size of compressed
+    # files, and broadcast them: these are merge joins.
     sellers = base.select("symbol", F.col("seller_order_id").alias("order_id")).filter(
         F.col("order_id").isNotNull()).distinct()
     buyers = base.select("symbol", F.col("buyer_order_id").alias("order_id")).filter(
         F.col("order_id").isNotNull()).distinct()
-    buys_also_sold = base.join(sellers.withColumnRenamed("order_id", "buyer_order_id"),
+    buys_also_sold = base.join(sellers.withColumnRenamed("order_id", "buyer_order_id").hint("merge"),
                                ["symbol", "buyer_order_id"], "left_semi")
-    sells_also_bought = base.join(buyers.withColumnRenamed("order_id", "seller_order_id"),
+    sells_also_bought = base.join(buyers.withColumnRenamed("order_id", "seller_order_id").hint("merge"),
                                   ["symbol", "seller_order_id"], "left_semi")
     both_sides = _flag(buys_also_sold.unionByName(sells_also_bought).dropDuplicates(["symbol", "trade_id"]),
                        "order_on_both_sides")
