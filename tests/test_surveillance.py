@@ -6,6 +6,7 @@ from itertools import combinations
 
 from tradewatch.config import SurveillanceConfig
 from tradewatch.operators import surveillance as sv
+from tradewatch.plans import surveillance
 
 TRADES = ("symbol string, trade_id bigint, msg_offset bigint, trade_time_ms bigint, price double, "
           "quantity double, is_buyer_maker boolean, buyer_order_id bigint, seller_order_id bigint")
@@ -60,3 +61,9 @@ def test_wash_patterns_with_wide_gap(spark):
     df = spark.createDataFrame(ROWS, TRADES)
     got = {(r.trade_id, r.reason) for r in sv.wash_trade_patterns(df, 20_000, SurveillanceConfig()).collect()}
     assert got == brute_force(ROWS, 20_000)
+
+
+def test_scored_trades_parse_each_message_once(spark, sf0001):
+    """Window statistics and trades both read the messages once parsed, not the topic."""
+    plan = surveillance.kept_trades(spark, sf0001, scores=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "msg_value" not in plan
