@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradewatch.llm.language_model import (CLASSES, END, ORDER, WORD_STRENGTH, count_pairs, count_words, group_contexts,
+from tradewatch.llm.language_model import (CLASSES, CLEAN_UP, END, ORDER, WORD_STRENGTH, count_pairs, count_words, group_contexts,
                                            score_texts, seat, seat_spelling, spell, train, word_keys)
 
 
@@ -100,6 +102,16 @@ def test_common_words_are_ranked_by_their_total_counts(spark):
     assert {groups.get(int(k)) for k in word_keys([f"zz{t}".encode() for t in range(40)])} == {0}
 
 
+def test_training_leaves_only_the_model(spark):
+    """The tables between the steps are gone, and shuffle files are kept again after it."""
+    learned, _ = _frames(spark, _texts(20, 4), [])
+    before = spark.conf.get(CLEAN_UP, "false")
+    model = train(learned)
+    kept = {Path(urlparse(f).path).parent for df in (model.parts, model.contexts) for f in df.inputFiles()}
+    assert {p for p in next(iter(kept)).parent.iterdir() if p.is_dir()} == kept
+    assert spark.conf.get(CLEAN_UP, "false") == before
+
+
 def test_nothing_to_learn_from(spark):
     learned, docs = _frames(spark, [], ["ab", None])
     rows = score_texts(docs, train(learned)).collect()
